@@ -25,11 +25,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_CELL_SCHEMA = T.StructType([
-    T.StructField("_q", T.LongType()),
-    T.StructField("_i", T.LongType()),
-    T.StructField("score", T.DoubleType()),
-])
+
+def _cell_schema(q_type: T.DataType, i_type: T.DataType) -> T.StructType:
+    return T.StructType([
+        T.StructField("_q", q_type),
+        T.StructField("_i", i_type),
+        T.StructField("score", T.DoubleType()),
+    ])
 
 # Work at most this many scores (float64) per NumPy product inside a cell.
 _SCORES_PER_CHUNK = 4_000_000
@@ -42,14 +44,12 @@ def _stack(vectors: pd.Series) -> np.ndarray:
 def _cell_scorer(k: int | None):
     def score_cell(qdf: pd.DataFrame, idf: pd.DataFrame) -> pd.DataFrame:
         if qdf.empty or idf.empty:
-            return pd.DataFrame({"_q": [], "_i": [], "score": []}).astype(
-                {"_q": "int64", "_i": "int64", "score": "float64"}
-            )
+            return pd.DataFrame({"_q": qdf["_q"].iloc[:0], "_i": idf["_i"].iloc[:0], "score": np.zeros(0)})
         idf = idf.sort_values("_i", kind="stable")
-        item_ids = idf["_i"].to_numpy(dtype=np.int64)
+        item_ids = idf["_i"].to_numpy()
         items = _stack(idf["_v"])
         n_items = len(item_ids)
-        q_ids = qdf["_q"].to_numpy(dtype=np.int64)
+        q_ids = qdf["_q"].to_numpy()
         queries = _stack(qdf["_v"])
         excluded = qdf["_ex"].tolist() if "_ex" in qdf.columns else [None] * len(q_ids)
         chunk = max(1, _SCORES_PER_CHUNK // max(n_items, 1))
@@ -60,7 +60,7 @@ def _cell_scorer(k: int | None):
             for r in range(stop - start):
                 ex = excluded[start + r]
                 if ex is not None and len(ex):
-                    ex = np.asarray(ex, dtype=np.int64)
+                    ex = np.asarray(ex, dtype=item_ids.dtype)
                     pos = np.clip(np.searchsorted(item_ids, ex), 0, n_items - 1)
                     scores[r, pos[item_ids[pos] == ex]] = -np.inf
             if k is None:
@@ -120,8 +120,9 @@ def top_k_inner_product(
     score)`` with rank 1.. by score descending, ties by item key ascending.
     """
     spark = queries.sparkSession
-    q = queries.select(F.col(query_key).cast("long").alias("_q"), F.col(vector).cast("array<double>").alias("_v"))
-    i = items.select(F.col(item_key).cast("long").alias("_i"), F.col(vector).cast("array<double>").alias("_v"))
+    q = queries.select(F.col(query_key).alias("_q"), F.col(vector).cast("array<double>").alias("_v"))
+    i = items.select(F.col(item_key).alias("_i"), F.col(vector).cast("array<double>").alias("_v"))
+    q_type, i_type = q.schema["_q"].dataType, i.schema["_i"].dataType
     n_q, n_i = q.count(), i.count()
     parallel = min_cells or spark.sparkContext.defaultParallelism
     bi = _blocks(n_i, i_block_rows)
@@ -132,7 +133,7 @@ def top_k_inner_product(
     )
     ex = None
     if exclude is not None:
-        ex = exclude.select(F.col(query_key).cast("long").alias("_q"), F.col(item_key).cast("long").alias("_i"))
+        ex = exclude.select(F.col(query_key).cast(q_type).alias("_q"), F.col(item_key).cast(i_type).alias("_i"))
     if exclude_self:
         own = q.select("_q", F.col("_q").alias("_i")).distinct()
         ex = own if ex is None else ex.unionByName(own)
@@ -144,7 +145,7 @@ def top_k_inner_product(
         )
         q = q.join(grouped, ["_q", "_ib"], "left")
     else:
-        q = q.withColumn("_ex", F.lit(None).cast("array<long>"))
+        q = q.withColumn("_ex", F.lit(None).cast(T.ArrayType(i_type)))
     i = i.withColumn("_ib", F.pmod(F.xxhash64("_i"), F.lit(bi))).withColumn(
         "_qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)))
     )
@@ -152,7 +153,7 @@ def top_k_inner_product(
         q.select("_qb", "_ib", "_q", "_v", "_ex")
         .groupBy("_qb", "_ib")
         .cogroup(i.select("_qb", "_ib", "_i", "_v").groupBy("_qb", "_ib"))
-        .applyInPandas(_cell_scorer(k), schema=_CELL_SCHEMA)
+        .applyInPandas(_cell_scorer(k), schema=_cell_schema(q_type, i_type))
     )
     w = Window.partitionBy("_q").orderBy(F.col("score").desc(), F.col("_i").asc())
     ranked = cells.withColumn("rank", F.row_number().over(w).cast("int"))
