@@ -331,3 +331,24 @@ def als_sweeps_from_model(
     return users.select(F.lit("user").alias("kind"), F.col("user_id").alias("entity_id"), "factors").unionByName(
         items.select(F.lit("item").alias("kind"), F.col("movie_id").alias("entity_id"), "factors")
     )
+
+
+# ---------------------------------------------------------------- recommended_posters
+def recommended_posters(spark: SparkSession, data_dir: str, model_run: str = CURRENT_RUN, k: int = 25) -> DataFrame:
+    """Returning profile users' top k from the saved model, with padded external id and poster URL.
+
+    Rows are matched to links by movie id, never by title; a movie without a
+    link keeps its row with a null key and URL.
+    """
+    from reelwise.sources.replies import poster_urls
+
+    mf, ratings, profiles, movies, links, lookups = tables(
+        spark, data_dir, "model_factors", "movie_ratings", "profile_ratings", "movies", "movie_links", "poster_lookups"
+    )
+    fm = saved_factors(mf, model_run)
+    users = profiles.select("user_id").distinct().join(fm.user_factors.select("user_id"), "user_id")
+    recs = top_movies_for(users, ratings, profiles, movies, fm, k)
+    linked = links.select("movie_id", "ext_id").join(poster_urls(lookups).select("ext_id", "poster_url"), "ext_id", "left")
+    return recs.join(linked, "movie_id", "left").select(
+        "user_id", "rank", "movie_id", "title", pad_ext_id(F.col("ext_id")).alias("ext_key"), "poster_url"
+    )
