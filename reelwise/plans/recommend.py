@@ -352,3 +352,31 @@ def recommended_posters(spark: SparkSession, data_dir: str, model_run: str = CUR
     return recs.join(linked, "movie_id", "left").select(
         "user_id", "rank", "movie_id", "title", pad_ext_id(F.col("ext_id")).alias("ext_key"), "poster_url"
     )
+
+
+TOP_MOVIES_FIXED_MODEL_SQL = f"""
+WITH {VALID_RATINGS_CTE},
+stats AS (SELECT movie_id, count(*) AS n_ratings, avg(rating) AS avg_rating FROM valid GROUP BY movie_id),
+u AS (SELECT entity_id AS user_id, factors FROM model_factors WHERE run_id = 'als-r8-20261115' AND kind = 'user'),
+i AS (SELECT entity_id AS movie_id, factors FROM model_factors WHERE run_id = 'als-r8-20261115' AND kind = 'item'),
+cand AS (SELECT i.movie_id, i.factors FROM i JOIN stats s ON s.movie_id = i.movie_id
+         WHERE s.n_ratings >= 25 AND i.movie_id IN (SELECT movie_id FROM movies)),
+seen AS (SELECT user_id, movie_id FROM movie_ratings UNION SELECT user_id, movie_id FROM profile_ratings),
+scored AS (SELECT u.user_id, c.movie_id,
+                  list_sum(list_transform(list_zip(u.factors, c.factors), lambda x: CAST(x[1] AS DOUBLE) * CAST(x[2] AS DOUBLE))) AS prediction
+           FROM u, cand c
+           WHERE NOT EXISTS (SELECT 1 FROM seen WHERE seen.user_id = u.user_id AND seen.movie_id = c.movie_id)),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY prediction DESC, movie_id) AS INTEGER) AS rank
+           FROM scored)
+SELECT r.user_id, r.rank, r.movie_id, m.title, r.prediction, s.n_ratings, s.avg_rating
+FROM ranked r JOIN movies m ON m.movie_id = r.movie_id JOIN stats s ON s.movie_id = r.movie_id
+WHERE r.rank <= 25
+"""
+
+RECOMMENDED_EXTERNAL_IDS_SQL = f"""
+WITH t AS ({TOP_MOVIES_FIXED_MODEL_SQL})
+SELECT t.user_id, t.rank, t.movie_id, l.ext_id,
+       CASE WHEN length(CAST(l.ext_id AS VARCHAR)) >= 7 THEN CAST(l.ext_id AS VARCHAR)
+            ELSE lpad(CAST(l.ext_id AS VARCHAR), 7, '0') END AS ext_key
+FROM t JOIN movie_links l ON l.movie_id = t.movie_id
+"""
