@@ -97,34 +97,34 @@ def well_supported_movies(ratings: DataFrame, movies: DataFrame, min_support: in
 
 def orphan_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per movie id missing from the catalog: all its rows and distinct users."""
-    per_user = (
-        ratings.where(F.col("movie_id").isNotNull())
-        .groupBy("movie_id", "user_id")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
-    missing = per_user.join(movies.select("movie_id"), "movie_id", "left_anti")
-    return missing.groupBy("movie_id").agg(
+    missing = ratings.where(F.col("movie_id").isNotNull()).join(movies.select("movie_id"), "movie_id", "left_anti")
+    per_user = missing.groupBy("movie_id", "user_id").agg(F.count(F.lit(1)).alias("c"))
+    return per_user.groupBy("movie_id").agg(
         F.sum("c").alias("n_rows"), F.count(F.lit(1)).alias("n_users")
     )
 
 
 def table_counts(ratings: DataFrame, movies: DataFrame, links: DataFrame) -> DataFrame:
-    """One row of headline sizes, built from single-row aggregates without a cross join."""
-    n_movies = movies.agg(F.count(F.lit(1)).alias("n_movies"))
-    read = ratings.agg(
-        F.count(F.lit(1)).alias("n_rating_rows"),
-        F.count_if(F.col("movie_id").isNotNull() & on_half_star_grid(F.col("rating"))).alias("n_valid"),
+    """One row of headline sizes from a single pass over the ratings.
+
+    Per-movie counts of all and of valid rows are aggregated first; the
+    catalog join then only sees one row per movie.
+    """
+    valid = F.col("movie_id").isNotNull() & on_half_star_grid(F.col("rating"))
+    per_movie = ratings.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(valid).alias("valid")
     )
-    per_movie = valid_ratings(ratings).groupBy("movie_id").agg(F.count(F.lit(1)).alias("c"))
-    n_reviews = per_movie.join(catalog_multiplicity(movies, links), "movie_id").agg(
-        F.coalesce(F.sum(F.col("c") * F.col("mult")), F.lit(0)).cast("long").alias("n_reviews")
+    joined = per_movie.join(catalog_multiplicity(movies, links), "movie_id", "left")
+    sizes = joined.agg(
+        F.sum("rows").alias("n_rating_rows"),
+        F.sum("valid").alias("n_valid"),
+        F.sum(F.col("valid") * F.coalesce(F.col("mult"), F.lit(0))).alias("n_reviews"),
     )
+    n_movies = movies.agg(F.count(F.lit(1)).alias("n_movies"))
     cols = ["n_movies", "n_rating_rows", "n_valid", "n_reviews"]
-    parts = [n_movies, read, n_reviews]
-    stacked = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(
-        parts[2], allowMissingColumns=True
-    )
-    return stacked.agg(*[F.max(c).cast("long").alias(c) for c in cols])
+    # two one-row aggregates become one row through a union and a max, not a join
+    stacked = n_movies.unionByName(sizes, allowMissingColumns=True)
+    return stacked.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c) for c in cols])
 
 
 def duplicate_external_ids(links: DataFrame) -> DataFrame:

@@ -74,8 +74,10 @@ def fit_als(
         coldStartStrategy="drop",
         checkpointInterval=checkpoint_interval,
     )
-    if num_blocks:
-        als = als.setNumUserBlocks(num_blocks).setNumItemBlocks(num_blocks)
+    # ALS shuffles factor blocks every iteration; one block per core keeps
+    # every core busy on a large cluster (Spark's default is 10).
+    blocks = num_blocks or max(10, ratings.sparkSession.sparkContext.defaultParallelism)
+    als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
     n_users = users.count()
     n_items = items.count()
     if max(n_users, n_items) > INT32_MAX:

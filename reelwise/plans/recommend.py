@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.ids import pad_ext_id
 from reelwise.functions.ratings import on_half_star_grid, valid_ratings
 from reelwise.operators import ingest as I
+from reelwise.operators.analytics import movie_rating_stats
 from reelwise.operators.factors import (
     FactorModel,
     least_squares_factors,
@@ -57,10 +58,11 @@ def recommend_new_user(
     fm = stored_fit(spark, ["new_user", _fp(spark, data_dir, "movie_ratings", "profile_ratings"), f"user={user_id}"], train)
     user = spark.range(1).select(F.lit(user_id).cast("long").alias("user_id"))
     seen = seen_pairs(mine, ratings.where(F.col("user_id") == user_id))
-    recs = recommend(fm, user, supported_candidates(movies, ratings, min_support), seen, k)
+    stats = movie_rating_stats(ratings)
+    recs = recommend(fm, user, supported_candidates(movies, stats, min_support), seen, k)
     out = output_path(spark, "recommend_new_user", run_id)
     watched_titles_of(mine, movies).write.parquet(f"{out}/watched_titles")
-    with_titles_and_support(recs, movies, ratings).write.parquet(f"{out}/recommendations")
+    with_titles_and_support(recs, movies, stats).write.parquet(f"{out}/recommendations")
     return spark.read.parquet(f"{out}/recommendations").select(*RECOMMENDATION_COLUMNS)
 
 
@@ -82,9 +84,10 @@ def recommend_sampled_profile(
         train,
     )
     seen = seen_pairs(profile, ratings.where(F.col("user_id") == user_id))
-    recs = recommend(fm, user, supported_candidates(movies, ratings, min_support), seen, k)
+    stats = movie_rating_stats(ratings)
+    recs = recommend(fm, user, supported_candidates(movies, stats, min_support), seen, k)
     watched_titles_of(profile, movies).write.parquet(f"{out}/watched_titles")
-    with_titles_and_support(recs, movies, ratings).write.parquet(f"{out}/recommendations")
+    with_titles_and_support(recs, movies, stats).write.parquet(f"{out}/recommendations")
     return spark.read.parquet(f"{out}/recommendations").select(*RECOMMENDATION_COLUMNS)
 
 
@@ -107,9 +110,10 @@ def recommend_for_profiles(
                     base.unionByName(prof))
     users = profiles.select("user_id").distinct()
     seen = seen_pairs(profiles, ratings.join(users, "user_id", "left_semi"))
-    recs = recommend(fm, users, supported_candidates(movies, ratings, min_support), seen, k)
+    stats = movie_rating_stats(ratings)
+    recs = recommend(fm, users, supported_candidates(movies, stats, min_support), seen, k)
     out = output_path(spark, "recommend_for_profiles", run_id)
-    (with_titles_and_support(recs, movies, ratings)
+    (with_titles_and_support(recs, movies, stats)
      .withColumn("run_date", F.current_date())
      .write.partitionBy("run_date").parquet(out))
     return spark.read.parquet(out).select(*RECOMMENDATION_COLUMNS)
@@ -123,8 +127,9 @@ def top_movies_for(
     """Top-k unseen, well-supported movies per user of a saved model."""
     users = users if users is not None else fm.user_factors.select("user_id")
     seen = seen_pairs(ratings, profiles)
-    recs = recommend(fm, users, supported_candidates(movies, ratings, min_support), seen, k)
-    return with_titles_and_support(recs, movies, ratings)
+    stats = movie_rating_stats(ratings)
+    recs = recommend(fm, users, supported_candidates(movies, stats, min_support), seen, k)
+    return with_titles_and_support(recs, movies, stats)
 
 
 def top_movies_fixed_model(
