@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions.ids import pad_ext_id
-from reelwise.functions.text import ascii_only, genre_list
+from reelwise.functions.ratings import valid_ratings
+from reelwise.functions.text import ascii_only, genre_list, split_genres
 from reelwise.operators import analytics as A
 from reelwise.operators.indexing import dense_index
 from reelwise.plans.common import REVIEWS_CTE, VALID_RATINGS_CTE, tables
@@ -291,3 +292,92 @@ def watched_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each profile user, the titles they rated, once per movie."""
     profiles, movies = tables(spark, data_dir, "profile_ratings", "movies")
     return watched_titles_of(profiles, movies)
+
+
+# ---------------------------------------------------------------- genre_rating_stats
+GENRE_RATING_STATS_SQL = f"""
+WITH {REVIEWS_CTE},
+g AS (SELECT unnest(string_split(genres, '|')) AS genre, rating FROM reviews)
+SELECT genre, count(*) AS n_reviews, avg(rating) AS avg_rating FROM g GROUP BY genre
+"""
+
+
+def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre: reviews counted once per genre of their movie, and their mean rating.
+
+    Set beside genre_distribution, it separates how often a genre is rated
+    from how well it is rated. Ratings are summed per movie before the
+    catalog join, so only one row per movie is exploded into genres.
+    """
+    ratings, movies, links = tables(spark, data_dir, "movie_ratings", "movies", "movie_links")
+    per_movie = valid_ratings(ratings).groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("c"), F.sum("rating").alias("s")
+    )
+    link_count = links.groupBy("movie_id").agg(F.count(F.lit(1)).alias("k"))
+    weighted = (
+        per_movie.join(movies.select("movie_id", "genres"), "movie_id")
+        .join(link_count, "movie_id")
+        .select(
+            F.explode(split_genres(F.col("genres"))).alias("genre"),
+            (F.col("c") * F.col("k")).alias("n"),
+            (F.col("s") * F.col("k")).alias("s"),
+        )
+    )
+    return weighted.groupBy("genre").agg(
+        F.sum("n").alias("n_reviews"), (F.sum("s") / F.sum("n")).alias("avg_rating")
+    )
+
+
+# ---------------------------------------------------------------- user_activity
+USER_ACTIVITY_SQL = f"""
+WITH {VALID_RATINGS_CTE}
+SELECT user_id, count(*) AS n_ratings, count(DISTINCT movie_id) AS n_movies, avg(rating) AS avg_rating,
+       min(rated_at) AS first_rated_at, max(rated_at) AS last_rated_at
+FROM valid GROUP BY user_id
+"""
+
+
+def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: valid ratings, distinct movies, mean rating, first and last rating time.
+
+    The figures behind cold-start thresholds (how many ratings make a user
+    "known") and behind spotting very heavy raters.
+    """
+    (ratings,) = tables(spark, data_dir, "movie_ratings")
+    per_pair = valid_ratings(ratings).groupBy("user_id", "movie_id").agg(
+        F.count(F.lit(1)).alias("c"), F.sum("rating").alias("s"),
+        F.min("rated_at").alias("first"), F.max("rated_at").alias("last"),
+    )
+    return per_pair.groupBy("user_id").agg(
+        F.sum("c").alias("n_ratings"),
+        F.count(F.lit(1)).alias("n_movies"),
+        (F.sum("s") / F.sum("c")).alias("avg_rating"),
+        F.min("first").alias("first_rated_at"),
+        F.max("last").alias("last_rated_at"),
+    )
+
+
+# ---------------------------------------------------------------- ratings_by_release_year
+RATINGS_BY_RELEASE_YEAR_SQL = f"""
+WITH {REVIEWS_CTE},
+c AS ({LOAD_CATALOG_SQL})
+SELECT c.year, count(*) AS n_reviews, count(DISTINCT r.movie_id) AS n_movies, avg(r.rating) AS avg_rating
+FROM reviews r JOIN c ON c.movie_id = r.movie_id
+GROUP BY c.year
+"""
+
+
+def ratings_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews, rated movies and mean rating per release year (null: no year in the title)."""
+    ratings, movies, links = tables(spark, data_dir, "movie_ratings", "movies", "movie_links")
+    per_movie = valid_ratings(ratings).groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("c"), F.sum("rating").alias("s")
+    )
+    mult = A.catalog_multiplicity(movies, links)
+    years = parse_catalog(movies).select("movie_id", "year")
+    rows = per_movie.join(mult, "movie_id").join(years, "movie_id")
+    return rows.groupBy("year").agg(
+        F.sum(F.col("c") * F.col("mult")).alias("n_reviews"),
+        F.countDistinct("movie_id").alias("n_movies"),
+        (F.sum(F.col("s") * F.col("mult")) / F.sum(F.col("c") * F.col("mult"))).alias("avg_rating"),
+    )

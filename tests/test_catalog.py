@@ -23,6 +23,9 @@ CASES = [
     (C.dense_user_index, C.DENSE_USER_INDEX_SQL),
     (C.watched_titles, C.WATCHED_TITLES_SQL),
     (C.wide_reviews, C.WIDE_REVIEWS_SQL),
+    (C.genre_rating_stats, C.GENRE_RATING_STATS_SQL),
+    (C.user_activity, C.USER_ACTIVITY_SQL),
+    (C.ratings_by_release_year, C.RATINGS_BY_RELEASE_YEAR_SQL),
 ]
 
 
