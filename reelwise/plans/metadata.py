@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.ids import pad_ext_id
 from reelwise.functions.text import ascii_only, form_encode, split_genres, word_tokens
 from reelwise.operators.indexing import dense_index
+from reelwise.operators.textmatch import best_word_match
 from reelwise.plans.catalog import parse_catalog
 from reelwise.plans.common import tables
 from reelwise.session import output_path
@@ -195,19 +196,15 @@ def lookup_request_urls(
 
 # ---------------------------------------------------------------- resolve_titles
 def resolve_queries(queries: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Best catalog movie per query by distinct shared words.
+    """Best catalog movie per query by distinct shared words; no shared word gives null and 0.
 
-    Ties go to fewer distinct name words, then the smaller movie id. Query and
-    movie words meet in an equi-join on the word; the per-pair counts are a
-    grouped aggregate and the best pair per query a grouped ``max``.
+    Ties go to fewer distinct name words, then the smaller movie id. Scoring
+    runs blockwise (``operators.textmatch``), so a word common to much of the
+    catalog never pairs every query with every movie in one task.
     """
-    q = queries.select("query", F.explode(word_tokens(F.col("query"))).alias("token"))
-    m_tokens = catalog.select("movie_id", word_tokens(F.col("name")).alias("toks"))
-    m = m_tokens.select("movie_id", F.size("toks").alias("n_name"), F.explode("toks").alias("token"))
-    shared = q.join(m, "token").groupBy("query", "movie_id", "n_name").agg(F.count(F.lit(1)).alias("shared"))
-    best = shared.groupBy("query").agg(
-        F.max(F.struct(F.col("shared"), (-F.col("n_name")).alias("neg_n"), (-F.col("movie_id")).alias("neg_id"))).alias("b")
-    ).select("query", (-F.col("b.neg_id")).alias("movie_id"), F.col("b.shared").cast("int").alias("shared"))
+    q = queries.select("query", word_tokens(F.col("query")).alias("toks"))
+    m = catalog.select("movie_id", word_tokens(F.col("name")).alias("toks"))
+    best = best_word_match(q, m)
     return queries.join(best, "query", "left").select(
         "query", "movie_id", F.coalesce(F.col("shared"), F.lit(0)).cast("int").alias("shared")
     )

@@ -105,7 +105,9 @@ def _tokens(s):
     return {t for t in re.split(r"[^\w]|_", s.lower()) if t}
 
 
-def test_resolve_titles_matches_brute_force(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "sf01", "odd"])
+def test_resolve_titles_matches_brute_force(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     con = duck(sf001)
     queries = [q for (q,) in con.sql("SELECT DISTINCT query FROM title_searches").fetchall()]
     names = {r.movie_id: r.name for r in MD.parse_catalog(spark.read.parquet(f"{sf001}/movies.parquet")).collect()}
