@@ -123,6 +123,9 @@ def top_k_inner_product(
     q = queries.select(F.col(query_key).alias("_q"), F.col(vector).cast("array<double>").alias("_v"))
     i = items.select(F.col(item_key).alias("_i"), F.col(vector).cast("array<double>").alias("_v"))
     q_type, i_type = q.schema["_q"].dataType, i.schema["_i"].dataType
+    # Both sides are read twice (sizing, then scoring): store them once, which
+    # also cuts their lineage before the wide cogroup.
+    q, i = q.checkpoint(), i.checkpoint()
     n_q, n_i = q.count(), i.count()
     parallel = min_cells or spark.sparkContext.defaultParallelism
     bi = _blocks(n_i, i_block_rows)
