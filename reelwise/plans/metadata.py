@@ -217,15 +217,19 @@ def resolve_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- poster catalog
-def poster_catalog_of(parsed: DataFrame, lookups: DataFrame, prefix: str = RP.DEFAULT_POSTER_PREFIX) -> DataFrame:
-    """Distinct export ext ids with padded key, genre list, poster URL and a dense index."""
+def poster_entries_of(parsed: DataFrame, lookups: DataFrame, prefix: str = RP.DEFAULT_POSTER_PREFIX) -> DataFrame:
+    """Distinct export ext ids with padded key, genre list, poster URL and TV-fallback flag."""
     base = genres_by_external_id_of(parsed)
     urls = RP.poster_urls(lookups, prefix).select("ext_id", "poster_url", "tv_fallback")
-    idx = dense_index(base.select("ext_key"), "ext_key")
-    return (
-        base.join(urls, "ext_id", "left")
-        .join(idx, "ext_key")
-        .select("ext_key", "ext_id", "genres", "poster_url", "tv_fallback", F.col("idx").cast("long"))
+    return base.join(urls, "ext_id", "left")
+
+
+def poster_catalog_of(parsed: DataFrame, lookups: DataFrame, prefix: str = RP.DEFAULT_POSTER_PREFIX) -> DataFrame:
+    """:func:`poster_entries_of` plus a gap-free index in ascending key order."""
+    entries = poster_entries_of(parsed, lookups, prefix)
+    idx = dense_index(entries.select("ext_key"), "ext_key")
+    return entries.join(idx, "ext_key").select(
+        "ext_key", "ext_id", "genres", "poster_url", "tv_fallback", F.col("idx").cast("long")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.ids import pad_ext_id
 from reelwise.operators import images as IM
 from reelwise.plans.common import tables
-from reelwise.plans.metadata import poster_catalog_of
+from reelwise.plans.metadata import padded_external_ids_of, poster_entries_of
 from reelwise.session import output_path
 from reelwise.sources import replies as RP
 from reelwise.sources import review_export as RX
@@ -21,13 +21,16 @@ def decode_poster_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _catalog(spark, data_dir):
+    """Poster-catalog entries (key, URL, fallback flag); the dense index is not needed here."""
     export, lookups = tables(spark, data_dir, "review_export", "poster_lookups")
-    return poster_catalog_of(RX.parse_review_export(export), lookups)
+    return poster_entries_of(RX.parse_review_export(export), lookups)
 
 
 def poster_images_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    (files,) = tables(spark, data_dir, "poster_files")
-    return IM.poster_images(_catalog(spark, data_dir), files)
+    """One image per poster-catalog entry (entries are the export's distinct padded ids)."""
+    export, files = tables(spark, data_dir, "review_export", "poster_files")
+    entries = padded_external_ids_of(RX.parse_review_export(export)).select("ext_key")
+    return IM.poster_images(entries, files)
 
 
 def fill_missing_posters(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
