@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelwise.operators.topk import _cell_scorer, normalized, top_k_inner_product
+from reelwise.session import checkpointed
 
 MAX_LISTS = 4096
 
@@ -61,10 +62,8 @@ def approximate_cosine_neighbors(
     the lists per query; raise ``n_probe`` for recall, lower it for speed.
     """
     spark = vectors.sparkSession
-    base = (
-        vectors.select(F.col(key).alias("key"), normalized(F.col(vector)).alias("vec"))
-        .where(F.col("vec").isNotNull())
-        .checkpoint()
+    base = checkpointed(
+        vectors.select(F.col(key).alias("key"), normalized(F.col(vector)).alias("vec")).where(F.col("vec").isNotNull())
     )
     n = base.count()
     lists = n_lists or max(1, min(MAX_LISTS, int(round(math.sqrt(n)))))
@@ -120,11 +119,10 @@ def approximate_cosine_neighbors(
         .applyInPandas(_cell_scorer(k), cell_schema)
     )
     w = Window.partitionBy("_q").orderBy(F.col("score").desc(), F.col("_i").asc())
-    ranked = (
+    ranked = checkpointed(
         cells.withColumn("rank", F.row_number().over(w).cast("int"))
         .where(F.col("rank") <= k)
         .select(F.col("_q").alias("key"), "rank", F.col("_i").alias("neighbor"), "score")
-        .checkpoint()
     )
     # A vector whose probed lists hold fewer than k others gets an exact search.
     want = min(k, n - 1)

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelwise.session import checkpointed
+
 INT32_MAX = 2**31 - 1
 
 
@@ -23,10 +25,8 @@ def dense_index(ids: DataFrame, col: str, idx_col: str = "idx", partitions: int
     spark = ids.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct = ids.select(col).where(F.col(col).isNotNull()).distinct()
-    ranged = (
-        distinct.repartitionByRange(n_parts, col)
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
+    ranged = checkpointed(
+        distinct.repartitionByRange(n_parts, col).withColumn("_part", F.spark_partition_id())
     )
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

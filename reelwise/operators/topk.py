@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelwise.session import checkpointed
+
 
 def _cell_schema(q_type: T.DataType, i_type: T.DataType) -> T.StructType:
     return T.StructType([
@@ -125,7 +127,7 @@ def top_k_inner_product(
     q_type, i_type = q.schema["_q"].dataType, i.schema["_i"].dataType
     # Both sides are read twice (sizing, then scoring): store them once, which
     # also cuts their lineage before the wide cogroup.
-    q, i = q.checkpoint(), i.checkpoint()
+    q, i = checkpointed(q), checkpointed(i)
     n_q, n_i = q.count(), i.count()
     parallel = min_cells or spark.sparkContext.defaultParallelism
     bi = _blocks(n_i, i_block_rows)

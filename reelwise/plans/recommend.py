@@ -28,7 +28,7 @@ from reelwise.plans.catalog import watched_titles_of
 from reelwise.plans.common import VALID_RATINGS_CTE, tables
 from reelwise.plans.ingest import draw_profiles
 from reelwise.plans.models import stored_fit
-from reelwise.session import output_path
+from reelwise.session import checkpointed, output_path
 from reelwise.sources.tables import table_path
 
 CURRENT_RUN = "als-r8-20261115"
@@ -319,20 +319,19 @@ def als_sweeps_from_model(
     fm = saved_factors(mf, model_run)
     users = fm.user_factors.select("user_id", F.col("factors").cast("array<double>").alias("factors"))
     items = fm.item_factors.select("movie_id", F.col("factors").cast("array<double>").alias("factors"))
-    rows = (
+    rows = checkpointed(
         I.latest_ratings(ratings)
         .join(users.select("user_id"), "user_id", "left_semi")
         .join(items.select("movie_id"), "movie_id", "left_semi")
         .select("user_id", "movie_id", "rating")
-        .checkpoint()
     )
     for _ in range(sweeps):
-        users = least_squares_factors(
+        users = checkpointed(least_squares_factors(
             rows.join(items.select("movie_id", F.col("factors").alias("y")), "movie_id"), "user_id", rank, reg
-        ).select("user_id", "factors").checkpoint()
-        items = least_squares_factors(
+        ).select("user_id", "factors"))
+        items = checkpointed(least_squares_factors(
             rows.join(users.select("user_id", F.col("factors").alias("y")), "user_id"), "movie_id", rank, reg
-        ).select("movie_id", "factors").checkpoint()
+        ).select("movie_id", "factors"))
     return users.select(F.lit("user").alias("kind"), F.col("user_id").alias("entity_id"), "factors").unionByName(
         items.select(F.lit("item").alias("kind"), F.col("movie_id").alias("entity_id"), "factors")
     )

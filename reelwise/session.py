@@ -4,34 +4,42 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _configured_dir(spark: SparkSession) -> str | None:
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return d.rstrip("/") if d else None
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder jobs keep durable tables in.
 
-    Jobs write restartable intermediate tables and their outputs below it.
-    The folder must be visible to every executor (HDFS, S3, a shared mount).
+    This is ``spark.checkpoint.dir`` when set. Where it is unset, a folder
+    below ``spark.sql.warehouse.dir`` is used and registered as the
+    checkpoint folder, so ``DataFrame.checkpoint`` works too. On a cluster
+    both must name shared storage (HDFS, S3, a shared mount).
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(e.g. hdfs:///tmp/reelwise) before running jobs that store tables"
-        )
-    return d.rstrip("/")
+    d = _configured_dir(spark)
+    if d:
+        return d
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return ensure_checkpoint_dir(spark, f"{warehouse}/_reelwise_shared")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the configured checkpoint folder, or ``fallback`` when none is set."""
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    d = _configured_dir(spark)
     if not d:
-        spark.conf.set("spark.checkpoint.dir", fallback)
         spark.sparkContext.setCheckpointDir(fallback)
-        d = fallback
-    return d.rstrip("/")
+        d = fallback.rstrip("/")
+    return d
+
+
+def checkpointed(df: DataFrame, eager: bool = True) -> DataFrame:
+    """``df.checkpoint`` into the shared folder (set up first if needed)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=eager)
 
 
 def job_path(spark: SparkSession, *parts: str) -> str:
