@@ -54,7 +54,9 @@ def genres_by_external_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- lookup replies
 POSTER_URLS_SQL = r"""
-WITH ok AS (SELECT * FROM poster_lookups WHERE status = 200),
+WITH j AS (SELECT ext_id, requested_at, CASE WHEN coalesce(json_valid(body), false) THEN body END AS body
+           FROM poster_lookups WHERE status = 200),
+ok AS (SELECT * FROM j WHERE body IS NOT NULL AND json_type(body) = 'OBJECT'),
 r AS (SELECT ext_id, requested_at, body FROM (
         SELECT *, row_number() OVER (PARTITION BY ext_id ORDER BY requested_at DESC, body DESC) AS rn FROM ok) t
       WHERE rn = 1),
