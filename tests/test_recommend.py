@@ -163,3 +163,26 @@ def test_recommend_for_profiles_and_sampled_profile(spark, sf001):
 def test_unrated_candidates_excludes_seen(spark, sf001):
     pairs = R.unrated_candidates(spark, sf001)
     assert pairs.groupBy("user_id", "movie_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_refit_gives_profile_users_factors_that_fit_their_ratings(spark, sf001):
+    from reelwise.functions.ratings import on_half_star_grid
+
+    table = M.refit_with_profiles(spark, sf001)
+    users = {r.entity_id: np.array(r.factors, dtype=np.float64) for r in table.where("kind = 'user'").collect()}
+    items = {r.entity_id: np.array(r.factors, dtype=np.float64) for r in table.where("kind = 'item'").collect()}
+    assert all(len(v) == 8 and np.all(np.isfinite(v)) for v in list(users.values()) + list(items.values()))
+    profiles = spark.read.parquet(f"{sf001}/profile_ratings.parquet")
+    ratings = spark.read.parquet(f"{sf001}/movie_ratings.parquet")
+    train = M.profile_training_rows(ratings, profiles, spark.read.parquet(f"{sf001}/movies.parquet"))
+    mean = train.agg(F.avg("rating")).first()[0]
+    usable = profiles.where(on_half_star_grid(F.col("rating"))).collect()
+    by_user = {}
+    for r in usable:
+        if r.movie_id in items:
+            by_user.setdefault(r.user_id, []).append((r.movie_id, r.rating))
+    assert set(by_user) <= set(users)
+    for u, rows in by_user.items():
+        pred = np.array([users[u] @ items[m] for m, _ in rows])
+        actual = np.array([r for _, r in rows])
+        assert np.sqrt(np.mean((actual - pred) ** 2)) < np.sqrt(np.mean((actual - mean) ** 2))
