@@ -21,7 +21,7 @@ def _stage(spark, parts, target, upto):
     """Copy the first ``upto`` part files into the watched folder (one file each)."""
     os.makedirs(target, exist_ok=True)
     for i, p in enumerate(parts[:upto]):
-        name = f"{target}/movie_ratings-{i}.parquet"
+        name = f"{target}/part-{i}.parquet"
         if not os.path.exists(name):
             (f,) = [x for x in os.listdir(p) if x.endswith(".parquet")]
             with open(os.path.join(p, f), "rb") as src, open(name, "wb") as dst:
@@ -45,3 +45,15 @@ def test_stream_profile_upserts_match_batch(spark, odd, tmp_path):
     again = S.stream_profile_upserts(spark, odd, root=root)
     expected = R.latest_profile_rows(spark.read.parquet(f"{odd}/profile_ratings.parquet"))
     assert rows_of(first) == rows_of(expected.select(first.columns)) == rows_of(again)
+
+
+def test_stream_profile_upserts_across_batches_and_restart(spark, odd, tmp_path):
+    parts = _split_into_files(spark, f"{odd}/profile_ratings.parquet", str(tmp_path / "parts"), 3)
+    watched = str(tmp_path / "incoming" / "profile_ratings.parquet")
+    root = str(tmp_path / "upserts")
+    _stage(spark, parts, watched, 1)
+    S.stream_profile_upserts(spark, str(tmp_path / "incoming"), root=root, max_files_per_trigger=1)
+    _stage(spark, parts, watched, 3)
+    got = S.stream_profile_upserts(spark, str(tmp_path / "incoming"), root=root, max_files_per_trigger=1)
+    expected = R.latest_profile_rows(spark.read.parquet(f"{odd}/profile_ratings.parquet"))
+    assert rows_of(got) == rows_of(expected.select(got.columns))
