@@ -12,11 +12,3 @@ streaming   Structured Streaming jobs (running rating statistics, profile upsert
 """
 
 __version__ = "0.1.0"
-
-import sys as _sys
-
-from pyspark import cloudpickle as _cloudpickle
-
-# Functions shipped to Python workers (pandas/Arrow batch functions) are
-# pickled with their code, so executors need not have this package installed.
-_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
