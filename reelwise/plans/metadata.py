@@ -153,9 +153,8 @@ def decode_search_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_genres(hits, RP.genre_dictionary(genre_lists))
 
 
-SEARCH_HIT_IN_CATALOG_SQL = FIRST_SEARCH_HITS_SQL.replace("FROM r\n", "FROM r WHERE json_extract(body, '$.results[0].id') IS NOT NULL\n")
 SEARCH_HIT_IN_CATALOG_SQL = f"""
-WITH h AS ({SEARCH_HIT_IN_CATALOG_SQL}),
+WITH h AS (SELECT * FROM ({FIRST_SEARCH_HITS_SQL}) WHERE hit_id IS NOT NULL),
 m AS (SELECT meta_id, min(movie_id) AS movie_id FROM movie_links WHERE meta_id IS NOT NULL GROUP BY meta_id)
 SELECT h.query, h.hit_id, m.movie_id IS NOT NULL AS in_catalog, m.movie_id
 FROM h LEFT JOIN m ON m.meta_id = h.hit_id
