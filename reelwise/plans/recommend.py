@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.ids import pad_ext_id
 from reelwise.functions.ratings import on_half_star_grid, valid_ratings
+from reelwise.functions.text import split_genres
 from reelwise.operators import ingest as I
 from reelwise.operators.analytics import movie_rating_stats
 from reelwise.operators.factors import (
@@ -384,3 +385,45 @@ SELECT t.user_id, t.rank, t.movie_id, l.ext_id,
             ELSE lpad(CAST(l.ext_id AS VARCHAR), 7, '0') END AS ext_key
 FROM t JOIN movie_links l ON l.movie_id = t.movie_id
 """
+
+
+# ---------------------------------------------------------------- recommendation_diversity
+def recommendation_diversity(
+    spark: SparkSession, data_dir: str, model_run: str = CURRENT_RUN, k: int = 25, min_support: int = 25
+) -> DataFrame:
+    """How varied the nightly top-k of a saved model is across users.
+
+    One row: users served, recommendation rows, distinct movies recommended,
+    the share of eligible movies that reach anyone's list, the largest share
+    of users given one same movie, and distinct genres among recommended
+    movies. A falling coverage or rising top share flags popularity collapse.
+    """
+    mf, ratings, profiles, movies = tables(spark, data_dir, "model_factors", "movie_ratings", "profile_ratings", "movies")
+    fm = saved_factors(mf, model_run)
+    recs = top_movies_for(None, ratings, profiles, movies, fm, k, min_support).select("user_id", "movie_id")
+    per_movie = recs.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_users"))
+    eligible = supported_candidates(movies, movie_rating_stats(ratings), min_support).join(
+        fm.item_factors.select("movie_id"), "movie_id", "left_semi"
+    )
+    genres = (
+        per_movie.join(movies.select("movie_id", "genres"), "movie_id")
+        .select(F.explode(split_genres(F.col("genres"))).alias("genre"))
+        .agg(F.countDistinct("genre").alias("n_genres"))
+    )
+    served = recs.agg(F.countDistinct("user_id").alias("n_users"), F.count(F.lit(1)).alias("n_rows"))
+    spread = per_movie.agg(F.count(F.lit(1)).alias("n_movies"), F.max("n_users").alias("top_users"))
+    n_eligible = eligible.select("movie_id").distinct().agg(F.count(F.lit(1)).alias("n_eligible"))
+    parts = [served, spread, genres, n_eligible]
+    row = parts[0]
+    for p in parts[1:]:
+        row = row.unionByName(p, allowMissingColumns=True)
+    one = row.agg(*[F.max(c).alias(c) for c in ("n_users", "n_rows", "n_movies", "top_users", "n_genres", "n_eligible")])
+    return one.select(
+        F.lit(model_run).alias("model_run"),
+        F.coalesce("n_users", F.lit(0)).cast("long").alias("n_users"),
+        F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
+        F.coalesce("n_movies", F.lit(0)).cast("long").alias("n_movies"),
+        (F.col("n_movies") / F.col("n_eligible")).alias("coverage"),
+        (F.col("top_users") / F.col("n_users")).alias("top_share"),
+        F.coalesce("n_genres", F.lit(0)).cast("long").alias("n_genres"),
+    )

@@ -186,3 +186,17 @@ def test_refit_gives_profile_users_factors_that_fit_their_ratings(spark, sf001):
         pred = np.array([users[u] @ items[m] for m, _ in rows])
         actual = np.array([r for _, r in rows])
         assert np.sqrt(np.mean((actual - pred) ** 2)) < np.sqrt(np.mean((actual - mean) ** 2))
+
+
+def test_recommendation_diversity_matches_the_lists(spark, sf001):
+    (d,) = R.recommendation_diversity(spark, sf001).collect()
+    recs = R.top_movies_fixed_model(spark, sf001).collect()
+    users = {r.user_id for r in recs}
+    per_movie = {}
+    for r in recs:
+        per_movie[r.movie_id] = per_movie.get(r.movie_id, 0) + 1
+    movies = {r.movie_id: r.genres for r in spark.read.parquet(f"{sf001}/movies.parquet").collect()}
+    genres = {g for m in per_movie for g in movies[m].split("|")}
+    assert (d.n_users, d.n_rows, d.n_movies, d.n_genres) == (len(users), len(recs), len(per_movie), len(genres))
+    assert abs(d.top_share - max(per_movie.values()) / len(users)) < 1e-12
+    assert 0 < d.coverage <= 1
