@@ -107,3 +107,20 @@ def test_rerank_orders_by_shared_genres(spark, sf001):
         assert [r.rank for r in rs] == list(range(1, len(rs) + 1)) and len(rs) <= 10
         keys = [(-r.shared, -r.ext_id) for r in rs]
         assert keys == sorted(keys)
+
+
+SQL_CASES = [
+    (S.poster_similarity_scores, S.POSTER_SIMILARITY_SCORES_SQL),
+    (S.similar_posters, S.SIMILAR_POSTERS_SQL),
+    (S.similar_posters_cosine, S.SIMILAR_POSTERS_COSINE_SQL),
+    (S.poster_neighbors_all_pairs, S.POSTER_NEIGHBORS_ALL_PAIRS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_similarity_jobs_match_sql(spark, request, folder, job, sql):
+    from tests.conftest import assert_matches_sql
+
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(job(spark, data_dir), data_dir, sql)
