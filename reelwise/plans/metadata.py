@@ -150,6 +150,22 @@ def decode_genres(hits: DataFrame, dictionary: DataFrame, lang: str = "en-US") -
     )
 
 
+DECODE_SEARCH_GENRES_SQL = f"""
+WITH h AS (SELECT * FROM ({FIRST_SEARCH_HITS_SQL}) WHERE hit_id IS NOT NULL),
+d AS (SELECT genre_id, regexp_replace(name, '[^\\x00-\\x7F]', '', 'g') AS name
+      FROM ({GENRE_DICTIONARY_SQL}) WHERE lang = 'en-US'),
+e AS (SELECT h.query, h.hit_id, g.pos, g.gid FROM h,
+        LATERAL (SELECT unnest(coalesce(h.genre_ids, []::INTEGER[])) AS gid,
+                        unnest(range(len(coalesce(h.genre_ids, []::INTEGER[])))) AS pos) g)
+SELECT h.query, h.hit_id,
+       coalesce((SELECT list(d.name ORDER BY e.pos) FROM e JOIN d ON d.genre_id = e.gid
+                 WHERE e.query = h.query), []::VARCHAR[]) AS genre_names,
+       CAST((SELECT count(*) FROM e WHERE e.query = h.query
+             AND NOT EXISTS (SELECT 1 FROM d WHERE d.genre_id = e.gid)) AS INTEGER) AS n_unknown
+FROM h
+"""
+
+
 def decode_search_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """English genre names of each search hit's genre ids, counting ids the dictionary lacks."""
     searches, genre_lists = tables(spark, data_dir, "title_searches", "genre_lists")

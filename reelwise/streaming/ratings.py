@@ -114,3 +114,14 @@ def stream_profile_upserts(
     if result is None:
         return spark.createDataFrame([], "user_id bigint, movie_id bigint, rating double, rated_at timestamp")
     return result
+
+
+# Final table of the profile upsert stream, stated as SQL over the whole input.
+PROFILE_UPSERTS_SQL = """
+SELECT user_id, movie_id, rating, rated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC NULLS LAST, rating DESC) AS rn
+  FROM profile_ratings
+  WHERE movie_id IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)
+    AND rating BETWEEN 0.5 AND 5.0 AND rating * 2 = floor(rating * 2)) t
+WHERE rn = 1
+"""

@@ -147,3 +147,9 @@ def test_build_poster_catalog(spark, sf001):
     keys = sorted(r.ext_key for r in cat)
     assert [r.idx for r in sorted(cat, key=lambda r: r.ext_key)] == list(range(len(keys)))
     assert len(set(keys)) == len(keys)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_decode_search_genres_matches_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(MD.decode_search_genres(spark, data_dir), data_dir, MD.DECODE_SEARCH_GENRES_SQL)

@@ -57,3 +57,10 @@ def test_stream_profile_upserts_across_batches_and_restart(spark, odd, tmp_path)
     got = S.stream_profile_upserts(spark, str(tmp_path / "incoming"), root=root, max_files_per_trigger=1)
     expected = R.latest_profile_rows(spark.read.parquet(f"{odd}/profile_ratings.parquet"))
     assert rows_of(got) == rows_of(expected.select(got.columns))
+
+
+def test_profile_upserts_match_sql(spark, odd, tmp_path):
+    from tests.conftest import assert_matches_sql
+
+    got = S.stream_profile_upserts(spark, odd, root=str(tmp_path / "u"))
+    assert_matches_sql(got, odd, S.PROFILE_UPSERTS_SQL)
