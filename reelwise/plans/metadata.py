@@ -9,7 +9,7 @@ from reelwise.functions.ids import pad_ext_id
 from reelwise.functions.text import ascii_only, form_encode, split_genres, word_tokens
 from reelwise.operators.indexing import dense_index
 from reelwise.operators.textmatch import best_word_match
-from reelwise.plans.catalog import parse_catalog
+from reelwise.plans.catalog import LOAD_CATALOG_SQL, parse_catalog
 from reelwise.plans.common import tables
 from reelwise.session import output_path
 from reelwise.sources import replies as RP
@@ -231,6 +231,25 @@ def resolve_queries(queries: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+RESOLVE_TITLES_SQL = r"""
+WITH q AS (SELECT DISTINCT query FROM title_searches),
+qt AS (SELECT DISTINCT query, t FROM (
+         SELECT query, unnest(regexp_split_to_array(lower(query), '[^\p{L}\p{N}]+')) AS t FROM q) x
+       WHERE t <> ''),
+c AS (""" + LOAD_CATALOG_SQL + r"""),
+mt AS (SELECT DISTINCT movie_id, t FROM (
+         SELECT movie_id, unnest(regexp_split_to_array(lower(name), '[^\p{L}\p{N}]+')) AS t FROM c) y
+       WHERE t <> ''),
+mn AS (SELECT movie_id, count(*) AS n FROM mt GROUP BY movie_id),
+s AS (SELECT qt.query, mt.movie_id, count(*) AS shared FROM qt JOIN mt ON qt.t = mt.t GROUP BY qt.query, mt.movie_id),
+b AS (SELECT s.query, s.movie_id, s.shared,
+             row_number() OVER (PARTITION BY s.query ORDER BY s.shared DESC, mn.n, s.movie_id) AS rn
+      FROM s JOIN mn ON mn.movie_id = s.movie_id)
+SELECT q.query, b.movie_id, CAST(coalesce(b.shared, 0) AS INTEGER) AS shared
+FROM q LEFT JOIN b ON b.query = q.query AND b.rn = 1
+"""
+
+
 def resolve_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve free-text title queries to one catalog movie by shared words."""
     searches, movies = tables(spark, data_dir, "title_searches", "movies")

@@ -153,3 +153,9 @@ def test_build_poster_catalog(spark, sf001):
 def test_decode_search_genres_matches_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert_matches_sql(MD.decode_search_genres(spark, data_dir), data_dir, MD.DECODE_SEARCH_GENRES_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "sf01", "odd"])
+def test_resolve_titles_matches_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(MD.resolve_titles(spark, data_dir), data_dir, MD.RESOLVE_TITLES_SQL)
