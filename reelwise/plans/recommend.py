@@ -427,3 +427,24 @@ def recommendation_diversity(
         (F.col("top_users") / F.col("n_users")).alias("top_share"),
         F.coalesce("n_genres", F.lit(0)).cast("long").alias("n_genres"),
     )
+
+
+def _recommended_posters_sql() -> str:
+    from reelwise.plans.metadata import POSTER_URLS_SQL
+
+    return f"""
+WITH t AS ({TOP_MOVIES_FIXED_MODEL_SQL}),
+pu AS (SELECT DISTINCT user_id FROM profile_ratings),
+u AS ({POSTER_URLS_SQL})
+SELECT t.user_id, t.rank, t.movie_id, t.title,
+       CASE WHEN l.ext_id IS NULL THEN NULL
+            WHEN length(CAST(l.ext_id AS VARCHAR)) >= 7 THEN CAST(l.ext_id AS VARCHAR)
+            ELSE lpad(CAST(l.ext_id AS VARCHAR), 7, '0') END AS ext_key,
+       u.poster_url
+FROM t JOIN pu ON pu.user_id = t.user_id
+LEFT JOIN movie_links l ON l.movie_id = t.movie_id
+LEFT JOIN u ON u.ext_id = l.ext_id
+"""
+
+
+RECOMMENDED_POSTERS_SQL = _recommended_posters_sql()

@@ -46,6 +46,12 @@ def test_recommended_external_ids_matches_sql(spark, sf001):
     assert_matches_sql(R.recommended_external_ids(spark, sf001), sf001, R.RECOMMENDED_EXTERNAL_IDS_SQL)
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_recommended_posters_match_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(R.recommended_posters(spark, data_dir), data_dir, R.RECOMMENDED_POSTERS_SQL)
+
+
 def test_recommended_posters_keep_rank_and_rows(spark, sf001):
     posters = R.recommended_posters(spark, sf001).collect()
     keys = [(r.user_id, r.rank) for r in posters]
