@@ -24,20 +24,24 @@ def _jfs(spark: SparkSession, path: str):
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:
-    """Short hash of the files under ``paths`` (names, sizes, modification times)."""
+    """Short hash identifying the current contents of ``paths``.
+
+    Uses one summary call per path (total bytes, file and folder counts) and
+    the path's modification time, so a table with very many files is not
+    listed file by file on the driver.
+    """
     h = hashlib.sha1()
     for path in paths:
         fs, p, _ = _jfs(spark, path)
         h.update(path.encode())
         if not fs.exists(p):
             continue
-        it = fs.listFiles(p, True)
-        entries = []
-        while it.hasNext():
-            st = it.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-        for e in sorted(entries):
-            h.update(e.encode())
+        summary = fs.getContentSummary(p)
+        status = fs.getFileStatus(p)
+        h.update(
+            f"{summary.getLength()}|{summary.getFileCount()}|{summary.getDirectoryCount()}|"
+            f"{status.getModificationTime()}".encode()
+        )
     return h.hexdigest()[:16]
 
 
