@@ -206,3 +206,28 @@ def test_recommendation_diversity_matches_the_lists(spark, sf001):
     assert (d.n_users, d.n_rows, d.n_movies, d.n_genres) == (len(users), len(recs), len(per_movie), len(genres))
     assert abs(d.top_share - max(per_movie.values()) / len(users)) < 1e-12
     assert 0 < d.coverage <= 1
+
+
+def test_top_k_property_random_shapes(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(
+        n_q=st.integers(1, 12), n_i=st.integers(1, 15), dim=st.integers(1, 3), k=st.integers(1, 6),
+        q_block=st.integers(1, 8), i_block=st.integers(1, 8), seed=st.integers(0, 10_000),
+    )
+    def check(n_q, n_i, dim, k, q_block, i_block, seed):
+        rng = np.random.default_rng(seed)
+        # made-up small vectors on a coarse grid so ties are common
+        q = {i: rng.integers(-2, 3, size=dim).astype(float) for i in range(n_q)}
+        items = {100 + i: rng.integers(-2, 3, size=dim).astype(float) for i in range(n_i)}
+        exclude = {(a, b) for a in q for b in items if rng.random() < 0.3}
+        qdf = spark.createDataFrame([(a, v.tolist()) for a, v in q.items()], "u long, vec array<double>")
+        idf = spark.createDataFrame([(b, v.tolist()) for b, v in items.items()], "m long, vec array<double>")
+        edf = spark.createDataFrame(sorted(exclude) or [(-1, -1)], "u long, m long")
+        got = top_k_inner_product(qdf, idf, k, query_key="u", item_key="m", exclude=edf,
+                                  q_block_rows=q_block, i_block_rows=i_block)
+        assert rows_of(got.select("u", "rank", "m", "score")) == _brute_top_k(q, items, k, exclude)
+
+    check()
