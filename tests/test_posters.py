@@ -53,6 +53,13 @@ def test_png_checks():
     assert not inspect_png(bytes(broken)).valid
     gray = decode_rgb(inspect_png(make_png(3, 2, 0, lambda x, y, c: x + 10 * y)))
     assert gray.shape == (2, 3, 3) and (gray[..., 0] == gray[..., 2]).all()
+    # a 16-bit RGB image: each sample is (value, 0x55) big-endian, so the high byte is the value
+    raw16 = b"".join(bytes([0]) + bytes(b for x in range(3) for c in range(3) for b in (rule(3)(x, y, c), 0x55))
+                     for y in range(2))
+    ihdr16 = struct.pack(">IIBBBBB", 3, 2, 16, 2, 0, 0, 0)
+    png16 = b"\x89PNG\r\n\x1a\n" + _chunk(b"IHDR", ihdr16) + _chunk(b"IDAT", zlib.compress(raw16)) + _chunk(b"IEND", b"")
+    img16 = decode_rgb(inspect_png(png16))
+    assert all(img16[y, x, c] == rule(3)(x, y, c) for y in range(2) for x in range(3) for c in range(3))
     rgba = inspect_png(make_png(2, 2, 6, rule(2)))
     assert rgba.n_channels == 4 and decode_rgb(rgba).shape == (2, 2, 3)
 
