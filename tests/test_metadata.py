@@ -159,3 +159,22 @@ def test_decode_search_genres_matches_sql(spark, request, folder):
 def test_resolve_titles_matches_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert_matches_sql(MD.resolve_titles(spark, data_dir), data_dir, MD.RESOLVE_TITLES_SQL)
+
+
+def test_export_columns_are_found_by_header_name(spark):
+    from reelwise.sources.review_export import parse_review_export
+
+    # made-up export with reordered columns and one extra column
+    lines = [
+        "movieId,userId,extra,rating,timestamp,title,genres,metaId,extId",
+        '5,7,x,4.5,1000000000,"Caf\xe9, Le (1990)",Drama,,12345',
+        "movieId,userId,extra,rating,timestamp,title,genres,metaId,extId",
+        "",
+        "6,8,y,3.0,1000000001,Other (1991),Comedy,9,777\r",
+        "6,8,y,3.0",
+    ]
+    rows = [(i, bytearray(t.encode("latin-1"))) for i, t in enumerate(lines)]
+    export = spark.createDataFrame(rows, "line_no long, line binary")
+    got = sorted((r.line_no, r.user_id, r.movie_id, r.rating, r.title, r.ext_id, r.meta_id)
+                 for r in parse_review_export(export).collect())
+    assert got == [(1, 7, 5, 4.5, "Caf\xe9, Le (1990)", 12345, None), (4, 8, 6, 3.0, "Other (1991)", 777, 9)]
