@@ -60,6 +60,20 @@ def test_png_checks():
     png16 = b"\x89PNG\r\n\x1a\n" + _chunk(b"IHDR", ihdr16) + _chunk(b"IDAT", zlib.compress(raw16)) + _chunk(b"IEND", b"")
     img16 = decode_rgb(inspect_png(png16))
     assert all(img16[y, x, c] == rule(3)(x, y, c) for y in range(2) for x in range(3) for c in range(3))
+    # the same pixels stored interlaced (Adam7 passes, filter type 0)
+    w, h = 5, 7
+    passes = [(0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2)]
+    raw_i = b""
+    for x0, y0, dx, dy in passes:
+        xs, ys = range(x0, w, dx), range(y0, h, dy)
+        if len(xs) and len(ys):
+            raw_i += b"".join(bytes([0]) + bytes(rule(4)(x, y, c) for x in xs for c in range(3)) for y in ys)
+    ihdr_i = struct.pack(">IIBBBBB", w, h, 8, 2, 0, 0, 1)
+    png_i = b"\x89PNG\r\n\x1a\n" + _chunk(b"IHDR", ihdr_i) + _chunk(b"IDAT", zlib.compress(raw_i)) + _chunk(b"IEND", b"")
+    info_i = inspect_png(png_i)
+    assert info_i.valid
+    img_i = decode_rgb(info_i)
+    assert all(img_i[y, x, c] == rule(4)(x, y, c) for y in range(h) for x in range(w) for c in range(3))
     rgba = inspect_png(make_png(2, 2, 6, rule(2)))
     assert rgba.n_channels == 4 and decode_rgb(rgba).shape == (2, 2, 3)
 
