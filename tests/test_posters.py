@@ -154,3 +154,21 @@ def test_embeddings_cover_every_entry(spark, sf001):
     images = P.poster_images_of(spark, sf001).collect()
     assert {r.ext_key for r in emb} == {r.ext_key for r in images}
     assert all(len(r.features) == 64 and min(r.features) >= 0 for r in emb)
+
+
+def test_low_bit_depth_gray_and_palette():
+    # 1-bit gray, 3 x 2: pixels 1,0,1 / 0,1,1 -> bytes 0b10100000, 0b01100000
+    raw = bytes([0, 0b10100000, 0, 0b01100000])
+    ihdr = struct.pack(">IIBBBBB", 3, 2, 1, 0, 0, 0, 0)
+    png = b"\x89PNG\r\n\x1a\n" + _chunk(b"IHDR", ihdr) + _chunk(b"IDAT", zlib.compress(raw)) + _chunk(b"IEND", b"")
+    img = decode_rgb(inspect_png(png))
+    assert img[:, :, 0].tolist() == [[255, 0, 255], [0, 255, 255]]
+    # 4-bit palette, 2 x 1: indices 1, 0
+    plte = bytes([10, 20, 30, 40, 50, 60])
+    ihdr_p = struct.pack(">IIBBBBB", 2, 1, 4, 3, 0, 0, 0)
+    raw_p = bytes([0, 0x10])
+    png_p = (b"\x89PNG\r\n\x1a\n" + _chunk(b"IHDR", ihdr_p) + _chunk(b"PLTE", plte)
+             + _chunk(b"IDAT", zlib.compress(raw_p)) + _chunk(b"IEND", b""))
+    info = inspect_png(png_p)
+    assert info.valid and info.n_channels == 3
+    assert decode_rgb(info).tolist() == [[[40, 50, 60], [10, 20, 30]]]
