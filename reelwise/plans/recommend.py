@@ -448,3 +448,46 @@ LEFT JOIN u ON u.ext_id = l.ext_id
 
 
 RECOMMENDED_POSTERS_SQL = _recommended_posters_sql()
+
+
+# ---------------------------------------------------------------- popular_fallback_for_cold_users
+def popular_fallback_for_cold_users(
+    spark: SparkSession, data_dir: str, model_run: str = CURRENT_RUN, k: int = 25, min_support: int = 25
+) -> DataFrame:
+    """Lists for profile users the saved model cannot score: best-rated unseen movies.
+
+    Candidates are catalog movies with at least ``min_support`` valid ratings,
+    ranked by mean rating (ties: smaller movie id), minus anything the user
+    rated. It is the same blocked top-k as the model path, with a
+    one-dimensional score, so seen movies are removed exactly.
+    """
+    mf, ratings, profiles, movies = tables(spark, data_dir, "model_factors", "movie_ratings", "profile_ratings", "movies")
+    fm = saved_factors(mf, model_run)
+    cold = profiles.select("user_id").distinct().join(fm.user_factors.select("user_id"), "user_id", "left_anti")
+    stats = movie_rating_stats(ratings)
+    candidates = supported_candidates(movies, stats, min_support)
+    scores = FactorModel(
+        cold.select("user_id", F.array(F.lit(1.0)).alias("factors")),
+        stats.join(candidates, "movie_id", "left_semi").select("movie_id", F.array("avg_rating").alias("factors")),
+    )
+    seen = seen_pairs(profiles, ratings.join(cold, "user_id", "left_semi"))
+    recs = recommend(scores, cold, candidates, seen, k).withColumnRenamed("prediction", "score")
+    return recs.join(movies.select("movie_id", "title"), "movie_id").join(stats, "movie_id").select(
+        "user_id", "rank", "movie_id", "title", "n_ratings", "avg_rating"
+    )
+
+
+POPULAR_FALLBACK_FOR_COLD_USERS_SQL = f"""
+WITH {VALID_RATINGS_CTE},
+stats AS (SELECT movie_id, count(*) AS n_ratings, avg(rating) AS avg_rating FROM valid GROUP BY movie_id),
+cold AS (SELECT DISTINCT user_id FROM profile_ratings
+         WHERE user_id NOT IN (SELECT entity_id FROM model_factors WHERE run_id = 'als-r8-20261115' AND kind = 'user')),
+cand AS (SELECT s.* FROM stats s WHERE s.n_ratings >= 25 AND s.movie_id IN (SELECT movie_id FROM movies)),
+seen AS (SELECT user_id, movie_id FROM movie_ratings UNION SELECT user_id, movie_id FROM profile_ratings),
+r AS (SELECT c.user_id, d.movie_id, d.n_ratings, d.avg_rating,
+             CAST(row_number() OVER (PARTITION BY c.user_id ORDER BY d.avg_rating DESC, d.movie_id) AS INTEGER) AS rank
+      FROM cold c, cand d
+      WHERE NOT EXISTS (SELECT 1 FROM seen WHERE seen.user_id = c.user_id AND seen.movie_id = d.movie_id))
+SELECT r.user_id, r.rank, r.movie_id, m.title, r.n_ratings, r.avg_rating
+FROM r JOIN movies m ON m.movie_id = r.movie_id WHERE r.rank <= 25
+"""

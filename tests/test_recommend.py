@@ -231,3 +231,10 @@ def test_top_k_property_random_shapes(spark):
         assert rows_of(got.select("u", "rank", "m", "score")) == _brute_top_k(q, items, k, exclude)
 
     check()
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_popular_fallback_matches_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(R.popular_fallback_for_cold_users(spark, data_dir), data_dir,
+                       R.POPULAR_FALLBACK_FOR_COLD_USERS_SQL)
