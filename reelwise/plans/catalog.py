@@ -6,7 +6,7 @@ the test suite runs it in DuckDB and compares.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.ids import pad_ext_id
@@ -381,3 +381,38 @@ def ratings_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
         F.countDistinct("movie_id").alias("n_movies"),
         (F.sum(F.col("s") * F.col("mult")) / F.sum(F.col("c") * F.col("mult"))).alias("avg_rating"),
     )
+
+
+# ---------------------------------------------------------------- user_genre_affinity
+USER_GENRE_AFFINITY_SQL = f"""
+WITH {VALID_RATINGS_CTE},
+r AS (SELECT v.user_id, v.rating, m.genres FROM valid v JOIN movies m ON m.movie_id = v.movie_id),
+t AS (SELECT user_id, count(*) AS n_user FROM r GROUP BY user_id),
+g AS (SELECT user_id, unnest(string_split(genres, '|')) AS genre, rating FROM r)
+SELECT g.user_id, g.genre, count(*) AS n, count(*) / max(t.n_user) AS share, avg(g.rating) AS avg_rating
+FROM g JOIN t ON t.user_id = g.user_id GROUP BY g.user_id, g.genre
+"""
+
+
+def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and genre: ratings, their share of the user's catalog ratings, mean rating.
+
+    An explainable taste profile beside the factor model. Rows are counted per
+    (user, movie) first, so a very active user is combined map-side; the
+    share uses a window per user over at most one row per genre.
+    """
+    ratings, movies = tables(spark, data_dir, "movie_ratings", "movies")
+    per_pair = valid_ratings(ratings).groupBy("user_id", "movie_id").agg(
+        F.count(F.lit(1)).alias("c"), F.sum("rating").alias("s")
+    )
+    rows = per_pair.join(movies.select("movie_id", "genres"), "movie_id")
+    user_total = F.sum("c").over(Window.partitionBy("user_id"))
+    with_total = rows.select("user_id", "c", "s", user_total.alias("n_user"), "genres")
+    by_genre = (
+        with_total.select("user_id", "c", "s", "n_user", F.explode(split_genres(F.col("genres"))).alias("genre"))
+        .groupBy("user_id", "genre")
+        .agg(F.sum("c").alias("n"), F.sum("s").alias("s"), F.max("n_user").alias("n_user"))
+    )
+    return by_genre.select(
+        "user_id", "genre", "n", (F.col("n") / F.col("n_user")).alias("share"), (F.col("s") / F.col("n")).alias("avg_rating")
+    )

@@ -26,6 +26,7 @@ CASES = [
     (C.genre_rating_stats, C.GENRE_RATING_STATS_SQL),
     (C.user_activity, C.USER_ACTIVITY_SQL),
     (C.ratings_by_release_year, C.RATINGS_BY_RELEASE_YEAR_SQL),
+    (C.user_genre_affinity, C.USER_GENRE_AFFINITY_SQL),
 ]
 
 
