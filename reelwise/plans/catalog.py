@@ -416,3 +416,30 @@ def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_genre.select(
         "user_id", "genre", "n", (F.col("n") / F.col("n_user")).alias("share"), (F.col("s") / F.col("n")).alias("avg_rating")
     )
+
+
+# ---------------------------------------------------------------- rating_drift_by_year
+RATING_DRIFT_BY_YEAR_SQL = f"""
+WITH {VALID_RATINGS_CTE}
+SELECT CAST(year(rated_at) AS INTEGER) AS year, count(*) AS n_ratings, avg(rating) AS avg_rating,
+       avg(CASE WHEN rating <> floor(rating) THEN 1.0 ELSE 0.0 END) AS half_star_share
+FROM valid GROUP BY year(rated_at)
+"""
+
+
+def rating_drift_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid ratings, mean rating and share of half stars per calendar year of the rating (UTC).
+
+    Shows whether the rating scale drifts over time and where the whole-star
+    era ends; rows without a time form the null year.
+    """
+    (ratings,) = tables(spark, data_dir, "movie_ratings")
+    half = F.when(F.col("rating") != F.floor("rating"), F.lit(1.0)).otherwise(F.lit(0.0))
+    # the wall-clock time in UTC, whatever the session time zone
+    session_tz = spark.conf.get("spark.sql.session.timeZone")
+    year = F.year(F.convert_timezone(F.lit(session_tz), F.lit("UTC"), F.col("rated_at").cast("timestamp_ntz")))
+    return (
+        valid_ratings(ratings)
+        .groupBy(year.cast("int").alias("year"))
+        .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"), F.avg(half).alias("half_star_share"))
+    )

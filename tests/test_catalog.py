@@ -27,6 +27,7 @@ CASES = [
     (C.user_activity, C.USER_ACTIVITY_SQL),
     (C.ratings_by_release_year, C.RATINGS_BY_RELEASE_YEAR_SQL),
     (C.user_genre_affinity, C.USER_GENRE_AFFINITY_SQL),
+    (C.rating_drift_by_year, C.RATING_DRIFT_BY_YEAR_SQL),
 ]
 
 
