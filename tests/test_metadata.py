@@ -178,3 +178,15 @@ def test_export_columns_are_found_by_header_name(spark):
     got = sorted((r.line_no, r.user_id, r.movie_id, r.rating, r.title, r.ext_id, r.meta_id)
                  for r in parse_review_export(export).collect())
     assert got == [(1, 7, 5, 4.5, "Caf\xe9, Le (1990)", 12345, None), (4, 8, 6, 3.0, "Other (1991)", 777, 9)]
+
+
+def test_export_without_header_line_uses_the_standard_columns(spark):
+    from reelwise.sources.review_export import HEADER, export_header, parse_review_export
+
+    # made-up export whose first line is already a record
+    lines = ["7,5,4.0,1000000000,Some (1990),Drama,12345,9", HEADER, "8,6,2.5,1000000001,Other (1991),Comedy,777,"]
+    export = spark.createDataFrame([(i, bytearray(t.encode("latin-1"))) for i, t in enumerate(lines)],
+                                   "line_no long, line binary")
+    assert export_header(export) == HEADER
+    got = sorted((r.line_no, r.user_id, r.ext_id, r.meta_id) for r in parse_review_export(export).collect())
+    assert got == [(0, 7, 12345, 9), (2, 8, 777, None)]
