@@ -53,3 +53,37 @@ def test_sample_profiles_is_seeded_and_complete(spark, sf001):
     assert {r[3] for r in ra} <= {1.0, 2.0, 3.0, 4.0, 5.0}
     movies = {r[0] for r in rows_of(spark.read.parquet(f"{sf001}/movies.parquet").select("movie_id"))}
     assert {r[2] for r in ra} <= movies
+
+
+def test_newest_rating_wins_property(spark):
+    import datetime
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    from reelwise.operators.ingest import latest_ratings
+
+    day = datetime.datetime(2020, 1, 1)
+    row = st.tuples(
+        st.integers(1, 3), st.integers(1, 3),
+        st.sampled_from([None, float("nan"), 0.0, 0.5, 1.0, 3.5, 3.7, 5.0, 6.0]),
+        st.one_of(st.none(), st.integers(0, 3).map(lambda d: day + datetime.timedelta(days=d))),
+    )
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(row, min_size=1, max_size=25))
+    def check(rows):
+        # made-up ratings with nulls, NaN, off-grid values, repeats and ties
+        df = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, rated_at timestamp")
+        best = {}
+        for u, m, r, t in rows:
+            if r is None or r != r or not (0.5 <= r <= 5.0) or (r * 2) % 1 != 0:
+                continue
+            key = (t is not None, t or day, r)
+            if (u, m) not in best or key > best[(u, m)][0]:
+                best[(u, m)] = (key, (u, m, r, t))
+        expected = sorted(v for _, v in best.values())
+        got = sorted(tuple(x) for x in latest_ratings(df).select("user_id", "movie_id", "rating", "rated_at").collect())
+        assert got == expected
+
+    check()
