@@ -66,6 +66,14 @@ def approximate_cosine_neighbors(
         vectors.select(F.col(key).alias("key"), normalized(F.col(vector)).alias("vec")).where(F.col("vec").isNotNull())
     )
     n = base.count()
+    out_schema = T.StructType([
+        T.StructField(key, base.schema["key"].dataType),
+        T.StructField("rank", T.IntegerType()),
+        T.StructField(f"neighbor_{key}", base.schema["key"].dataType),
+        T.StructField("score", T.DoubleType()),
+    ])
+    if n < 2:
+        return spark.createDataFrame([], out_schema)
     lists = n_lists or max(1, min(MAX_LISTS, int(round(math.sqrt(n)))))
     probes = min(lists, n_probe or max(4, math.ceil(lists / 4)))
     model = KMeans(k=lists, seed=seed, maxIter=20, featuresCol="features", predictionCol="home").fit(

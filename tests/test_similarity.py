@@ -124,3 +124,15 @@ def test_similarity_jobs_match_sql(spark, request, folder, job, sql):
 
     data_dir = request.getfixturevalue(folder)
     assert_matches_sql(job(spark, data_dir), data_dir, sql)
+
+
+def test_approximate_neighbours_of_tiny_tables(spark):
+    from reelwise.operators.ann import approximate_cosine_neighbors
+
+    empty = spark.createDataFrame([], "ext_id long, features array<float>")
+    assert approximate_cosine_neighbors(empty).count() == 0
+    one = spark.createDataFrame([(1, [1.0, 2.0])], "ext_id long, features array<float>")
+    assert approximate_cosine_neighbors(one).count() == 0
+    three = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [1.0, 1.0])], "ext_id long, features array<float>")
+    got = {(r.ext_id, r.rank): r.neighbor_ext_id for r in approximate_cosine_neighbors(three).collect()}
+    assert got[(1, 1)] == 3 and got[(2, 1)] == 3 and len(got) == 6
