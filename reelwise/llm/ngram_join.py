@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.llm.graph import connected_components
-from reelwise.llm.tables import read_corpus, stored
-from reelwise.llm.words import mix, sequence_hashes, word_hashes
+from reelwise.llm.tables import read_corpus, stored, with_ids
+from reelwise.llm.words import distinct, mix, sequence_hashes, word_hashes
 
 FRAGMENT_BITS = 3
 _ARROW = {"long": pa.int64(), "int": pa.int32(), "array<long>": pa.list_(pa.int64())}
@@ -42,7 +42,7 @@ def _map_sets(docs: DataFrame, words: int, row: Callable, schema: str) -> DataFr
                 batch = whole.slice(at, 500)
                 rows = [
                     r for i, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True)
-                    for r in row(i, np.unique(sequence_hashes(word_hashes(text.as_py()), words)))
+                    for r in row(i, distinct(sequence_hashes(word_hashes(text.as_py()), words)))
                 ]
                 columns = zip(*rows, strict=True) if rows else [[] for _ in names]
                 yield pa.RecordBatch.from_arrays(
@@ -72,7 +72,7 @@ def frequent_ngrams(docs: DataFrame, words: int, most: int) -> np.ndarray:
 
         for batch in batches:
             for text in batch.column(0):
-                held.append(np.unique(sequence_hashes(word_hashes(text.as_py()), words)))
+                held.append(distinct(sequence_hashes(word_hashes(text.as_py()), words)))
                 size += len(held[-1])
                 if size >= _BATCH:
                     yield repeated()
@@ -91,15 +91,17 @@ class GlobalOrder:
     def __init__(self, frequent: np.ndarray):
         self.rank = np.argsort(frequent, kind="stable")
         self.frequent = frequent[self.rank]
+        self.maybe = np.zeros(1 << 22, dtype=bool)  # by the first 22 bits, to look up few in vain
+        self.maybe[frequent >> np.uint64(42)] = True
 
     def places(self, ngrams: np.ndarray) -> np.ndarray:
-        """Sorted places of a set."""
-        out = (ngrams >> np.uint64(1)).astype(np.int64) + np.iinfo(np.int64).min
-        if len(self.frequent):
-            at = np.minimum(np.searchsorted(self.frequent, ngrams), len(self.frequent) - 1)
-            known = self.frequent[at] == ngrams
-            out[known] = self.rank[at[known]]
-        out.sort()
+        """Sorted places of a set given in order of its hashes."""
+        out = (ngrams >> np.uint64(1)).view(np.int64) + np.iinfo(np.int64).min
+        look = np.flatnonzero(self.maybe[ngrams >> np.uint64(42)])
+        if len(look):
+            at = np.minimum(np.searchsorted(self.frequent, ngrams[look]), len(self.frequent) - 1)
+            known = self.frequent[at] == ngrams[look]
+            out = np.append(np.delete(out, look[known]), np.sort(self.rank[at[known]]))
         return out
 
 
@@ -136,11 +138,12 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, max_frequ
 
     prefixes = _map_sets(docs, words, first_places, "id long, n long, places array<long>")
     prefixes = stored(prefixes.join(nodes.select("id"), "id", "left_semi"), "ngram_prefixes")
-    places = prefixes.select("id", "n", F.posexplode("places").alias("at", "place"))
+    places = prefixes.select("id", "n", F.posexplode("places").alias("at", "place")).repartition("place")
 
     # The first candidate of each node: whoever holds one of its early n-grams earliest.
     early = places.groupBy("place").agg(F.min(F.struct("at", "id", "n")).alias("hub"), F.count("*").alias("holders"))
-    shared = stored(places.join(early.where("holders > 1").drop("holders"), "place"), "ngram_shared")
+    shared = places.join(early.where("holders > 1").drop("holders"), "place")
+    shared = stored(shared, "ngram_shared")
     left = F.least(F.col("n") - F.col("at"), F.col("hub.n") - F.col("hub.at"))
     pairs = shared.where("id <> hub.id").where(_enough("n", "hub.n", percent, left)).groupBy("id", "n").agg(
         F.min("hub").alias("hub")
@@ -152,12 +155,14 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, max_frequ
         cuts = np.flatnonzero(np.diff(number)) + 1
         return [(i, int(part[0] >> (64 - FRAGMENT_BITS)), part) for part in np.split(held, cuts) if len(part)]
 
-    candidates = shared.select(F.col("id").alias("doc_id")).distinct()
-    pieces = stored(
-        _map_sets(docs.join(candidates, "doc_id", "left_semi"), words, fragments, "id long, fragment int, places array<long>"),
-        "ngram_fragments",
-    )
-    links = stored(_similar(pairs, pieces, percent), "ngram_links")
+    def similar(pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) whose overlaps, counted per fragment and summed, suffice."""
+        pairs = stored(pairs, "ngram_pairs")
+        ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+        pieces = _map_sets(with_ids(docs, ids), words, fragments, "id long, fragment int, places array<long>")
+        return stored(_similar(pairs, stored(pieces, "ngram_fragments"), percent), "ngram_links")
+
+    links = similar(pairs)
 
     # What is left: candidates in different groups.
     groups = connected_components(links).withColumnRenamed("node", "id")
@@ -169,9 +174,16 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, max_frequ
     a = open_places.select("place", *(F.col(c).alias(f"{c}_a") for c in ("at", "id", "n", "component")))
     b = open_places.select("place", *(F.col(c).alias(f"{c}_b") for c in ("at", "id", "n", "component")))
     left = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
-    across = a.join(b, "place").where("id_a < id_b AND component_a <> component_b").where(_enough("n_a", "n_b", percent, left))
-    across = across.select(F.col("id_a").alias("a"), "n_a", F.col("id_b").alias("b"), "n_b").distinct()
-    every = links.union(_similar(across, pieces, percent))
+    near = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
+    met = a.join(b, "place").where("id_a < id_b AND component_a <> component_b").where(near)
+    met = met.groupBy(F.col("id_a").alias("a"), "n_a", F.col("id_b").alias("b"), "n_b").agg(
+        F.count("*").alias("early"), F.max(left).alias("left")
+    )
+    # Besides the early n-grams in common, at most all later ones of the larger set can be.
+    later = F.ceil(F.greatest("n_a", "n_b") * percent / 100) - 1
+    across = met.where(_enough("n_a", "n_b", percent, F.least("left", F.col("early") + later)))
+    across = across.select("a", "n_a", "b", "n_b")
+    every = links.union(similar(across))
 
     components = connected_components(every).withColumnRenamed("node", "id")
     found = nodes.join(components, "id", "left").select(*same_set, F.coalesce("component", "id").alias("_component"))

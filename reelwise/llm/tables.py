@@ -36,3 +36,13 @@ def fold(id_col: str, folds: int):
 def tokenizer_file(path: str | None, name: str) -> str:
     """``path``, or the file ``name`` in the folder that TOKENIZER_DIR gives."""
     return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def with_ids(docs: DataFrame, ids: DataFrame, most: int = 2_000_000) -> DataFrame:
+    """Rows of ``docs`` whose ``doc_id`` is among the distinct ``ids``.
+
+    Up to ``most`` ids are sent to all executors, so the texts stay where they
+    are; more are joined by a shuffle.
+    """
+    few = ids.limit(most + 1).count() <= most
+    return docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")

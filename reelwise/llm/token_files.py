@@ -129,6 +129,11 @@ def unpack(lists: list[tuple[bytes, bytes, bytes]], sizes: np.ndarray) -> np.nda
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)").fullmatch
 
 
+# Marks that touch each other may be read as one; others stand apart from what is around them.
+# In lower case İ ends in a mark of its own.
+_TOUCHING = re.compile(r"[^\s\w][^\s\w]|[_İ]").search
+
+
 class WordTokens:
     """Little-endian 32-bit ids by word, from a lower-casing tokenizer that never joins across white space.
 
@@ -167,6 +172,8 @@ class WordTokens:
         """Ids of a whole text; null counts as empty."""
         if not text:
             return b""
+        if not _TOUCHING(text):  # then a word is the same one with and without a mark behind it
+            text = text.replace(",", " , ").replace(".", " . ")
         words = text.replace("\n", " ").split(" ")
         ids = list(map(self.known.get, words))
         if None in ids:

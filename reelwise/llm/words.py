@@ -12,9 +12,12 @@ import numpy as np
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, so that every input bit changes about half of the output."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x = x ^ (x >> np.uint64(30))
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
 
 
 _BASE = 0x9E3779B97F4A7C15
@@ -38,13 +41,23 @@ def word_hashes(text: bytes | None) -> np.ndarray:
     if len(data) > len(_up):
         size = 1 << len(data).bit_length()
         _up, _down = _powers(_BASE, size), _powers(pow(_BASE, -1, 1 << 64), size)
-    inside = np.zeros(len(data) + 2, dtype=np.int8)
-    inside[1:-1] = ~_SPACE[data]
-    edges = np.flatnonzero(np.diff(inside))
+    space = np.ones(len(data) + 2, dtype=bool)
+    np.take(_SPACE, data, out=space[1:-1])
+    edges = np.flatnonzero(space[1:] != space[:-1])
     starts, ends = edges[::2], edges[1::2]
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_CODES[data] * _up[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _down[starts % max(len(_down), 1)] + (ends - starts).astype(np.uint64))
+    codes = np.take(_CODES, data)
+    codes *= _up[: len(data)]
+    np.cumsum(codes, out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _down[starts] + (ends - starts).astype(np.uint64))
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values, sorted."""
+    values = np.sort(values)
+    first = np.ones(len(values), dtype=bool)
+    np.not_equal(values[1:], values[:-1], out=first[1:])
+    return values[first]
 
 
 def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
@@ -58,5 +71,6 @@ def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
     n = len(words) - length + 1
     out = np.full(n, length, dtype=np.uint64)
     for i in range(length):
-        out = mix(out * np.uint64(_BASE) + words[i : i + n])
-    return out
+        out *= np.uint64(_BASE)
+        out += words[i : i + n]
+    return mix(out)
