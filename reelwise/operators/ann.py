@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from reelwise.operators.topk import _cell_scorer, normalized, top_k_inner_product
 from reelwise.session import checkpointed
 
-MAX_LISTS = 4096
+N_PROBE = 24
 
 
 def _probe_lists(centroids: np.ndarray, n_probe: int):
@@ -57,9 +57,10 @@ def approximate_cosine_neighbors(
     """(key, rank, neighbor_key, score): k approximate nearest others by cosine per vector.
 
     Scores are exact cosines of the returned pairs; only the candidate set is
-    approximate. Defaults: ``n_lists = sqrt(rows)``, ``n_probe = n_lists / 4``
-    (at least 4), which keeps recall high while scanning about a quarter of
-    the lists per query; raise ``n_probe`` for recall, lower it for speed.
+    approximate. ``n_lists`` defaults to the square root of the rows, and each
+    query reads the ``n_probe`` nearest lists (default ``N_PROBE``), so its share of
+    the table falls as the table grows; raise it for recall, lower it for
+    speed. At most about ``block_rows`` vectors and as many queries meet in one group.
     """
     spark = vectors.sparkSession
     base = checkpointed(
@@ -74,8 +75,8 @@ def approximate_cosine_neighbors(
     ])
     if n < 2:
         return spark.createDataFrame([], out_schema)
-    lists = n_lists or max(1, min(MAX_LISTS, int(round(math.sqrt(n)))))
-    probes = min(lists, n_probe or max(4, math.ceil(lists / 4)))
+    lists = n_lists or max(1, int(round(math.sqrt(n))))
+    probes = min(lists, n_probe or N_PROBE)
     model = KMeans(k=lists, seed=seed, maxIter=20, featuresCol="features", predictionCol="home").fit(
         base.select(array_to_vector("vec").alias("features"))
     )
@@ -91,8 +92,12 @@ def approximate_cosine_neighbors(
     probed = base.mapInPandas(_probe_lists(centroids, probes), probe_schema)
     home = probed.select("key", F.col("lists")[0].alias("list"))
     sizes = {r["list"]: r["n"] for r in home.groupBy("list").agg(F.count(F.lit(1)).alias("n")).collect()}
+    asked = probed.select(F.explode("lists").alias("list")).groupBy("list").agg(F.count(F.lit(1)).alias("n")).collect()
+    # One row per list: how many parts its vectors and its queries are cut into.
     subs = spark.createDataFrame(
-        [(int(lst), max(1, math.ceil(cnt / block_rows))) for lst, cnt in sizes.items()], "list int, n_sub int"
+        [(int(r["list"]), max(1, math.ceil(sizes.get(r["list"], 0) / block_rows)), math.ceil(r["n"] / block_rows))
+         for r in asked],
+        "list int, n_sub int, n_part int",
     )
     items = (
         base.join(home, "key")
@@ -100,6 +105,7 @@ def approximate_cosine_neighbors(
         .select(
             "list",
             F.pmod(F.xxhash64("key"), F.col("n_sub")).cast("int").alias("sub"),
+            F.explode(F.sequence(F.lit(0), F.col("n_part") - 1)).alias("part"),
             F.col("key").alias("_i"),
             F.col("vec").alias("_v"),
         )
@@ -111,6 +117,7 @@ def approximate_cosine_neighbors(
         .select(
             "list",
             F.explode(F.sequence(F.lit(0), F.col("n_sub") - 1)).alias("sub"),
+            F.pmod(F.xxhash64("key"), F.col("n_part")).cast("int").alias("part"),
             F.col("key").alias("_q"),
             F.col("vec").alias("_v"),
             F.array(F.col("key")).alias("_ex"),
@@ -122,8 +129,8 @@ def approximate_cosine_neighbors(
         T.StructField("score", T.DoubleType()),
     ])
     cells = (
-        queries.groupBy("list", "sub")
-        .cogroup(items.groupBy("list", "sub"))
+        queries.groupBy("list", "sub", "part")
+        .cogroup(items.groupBy("list", "sub", "part"))
         .applyInPandas(_cell_scorer(k), cell_schema)
     )
     w = Window.partitionBy("_q").orderBy(F.col("score").desc(), F.col("_i").asc())

@@ -50,10 +50,14 @@ def fit_als(
     reg: float = 0.25,
     seed: int = 5,
     nonnegative: bool = False,
-    num_blocks: int | None = None,
+    num_blocks: int = 16,
     checkpoint_interval: int = 10,
 ) -> FactorModel:
-    """Fit explicit ALS on ``(user_id, movie_id, rating)`` rows (64-bit ids)."""
+    """Fit explicit ALS on ``(user_id, movie_id, rating)`` rows (64-bit ids).
+
+    The factors depend slightly on ``num_blocks``, so it doesn't follow the
+    cluster: raise it for many more ratings than a few hundred million.
+    """
     users = dense_index(ratings, "user_id", "u")
     items = dense_index(ratings, "movie_id", "i")
     train = (
@@ -74,10 +78,7 @@ def fit_als(
         coldStartStrategy="drop",
         checkpointInterval=checkpoint_interval,
     )
-    # ALS shuffles factor blocks every iteration; one block per core keeps
-    # every core busy on a large cluster (Spark's default is 10).
-    blocks = num_blocks or max(10, ratings.sparkSession.sparkContext.defaultParallelism)
-    als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
+    als = als.setNumUserBlocks(num_blocks).setNumItemBlocks(num_blocks)
     n_users = users.count()
     n_items = items.count()
     if max(n_users, n_items) > INT32_MAX:

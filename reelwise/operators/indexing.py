@@ -44,8 +44,3 @@ def dense_index(ids: DataFrame, col: str, idx_col: str = "idx", partitions: int
     return local.join(F.broadcast(offsets), "_part").select(
         col, (F.col("_offset") + F.col("_pos")).cast("long").alias(idx_col)
     )
-
-
-def dense_int_index(ids: DataFrame, col: str, idx_col: str = "idx") -> DataFrame:
-    """:func:`dense_index` as a 32-bit int column (for factorisation ids)."""
-    return dense_index(ids, col, idx_col).select(col, F.col(idx_col).cast("int").alias(idx_col))

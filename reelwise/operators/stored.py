@@ -26,9 +26,9 @@ def _jfs(spark: SparkSession, path: str):
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """Short hash identifying the current contents of ``paths``.
 
-    Uses one summary call per path (total bytes, file and folder counts) and
-    the path's modification time, so a table with very many files is not
-    listed file by file on the driver.
+    Covers path, size and modification time of every file below, so a file that
+    is replaced counts as a change wherever it lies. Names and times only are
+    read, one after the other.
     """
     h = hashlib.sha1()
     for path in paths:
@@ -36,12 +36,11 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
         h.update(path.encode())
         if not fs.exists(p):
             continue
-        summary = fs.getContentSummary(p)
-        status = fs.getFileStatus(p)
-        h.update(
-            f"{summary.getLength()}|{summary.getFileCount()}|{summary.getDirectoryCount()}|"
-            f"{status.getModificationTime()}".encode()
-        )
+        files, found = fs.listFiles(p, True), []
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()}|{f.getLen()}|{f.getModificationTime()}")
+        h.update("\n".join(sorted(found)).encode())
     return h.hexdigest()[:16]
 
 
@@ -65,7 +64,3 @@ def stored_table(spark: SparkSession, key: list[str], build: Callable[[], DataFr
         found = f"{root}/attempt={uuid.uuid4().hex[:12]}"
         build().write.parquet(found)
     return spark.read.parquet(found)
-
-
-def is_stored(spark: SparkSession, key: list[str]) -> bool:
-    return committed_attempt(spark, job_path(spark, "stored", *key)) is not None

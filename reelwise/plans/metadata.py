@@ -122,31 +122,17 @@ def genre_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.genre_dictionary(genre_lists)
 
 
-MAX_DICTIONARY_ENTRIES = 10_000
-
-
 def decode_genres(hits: DataFrame, dictionary: DataFrame, lang: str = "en-US") -> DataFrame:
     """Search hits with their genre ids turned into names (order kept, unknown ids counted).
 
-    The genre dictionary is a fixed, small table (a few dozen ids per
-    language); it is read once, checked against ``MAX_DICTIONARY_ENTRIES``
-    and applied as a literal map, so hits need no join or shuffle.
+    ``hits`` holds one row per query.
     """
     entries = dictionary.where(F.col("lang") == lang).select("genre_id", ascii_only(F.col("name")).alias("name"))
-    rows = entries.limit(MAX_DICTIONARY_ENTRIES + 1).collect()
-    if len(rows) > MAX_DICTIONARY_ENTRIES:
-        raise ValueError(f"genre dictionary for {lang} has more than {MAX_DICTIONARY_ENTRIES} entries")
-    pairs = []
-    for r in rows:
-        pairs += [F.lit(r.genre_id), F.lit(r.name)]
-    names = F.create_map(*pairs) if pairs else F.create_map().cast("map<int,string>")
-    looked_up = F.transform(F.coalesce(F.col("genre_ids"), F.array().cast("array<int>")),
-                            lambda g: F.try_element_at(names, g))
-    return hits.withColumn("_looked", looked_up).select(
-        "query",
-        "hit_id",
-        F.filter(F.col("_looked"), lambda n: n.isNotNull()).alias("genre_names"),
-        F.size(F.filter(F.col("_looked"), lambda n: n.isNull())).cast("int").alias("n_unknown"),
+    ids = hits.select("query", "hit_id", F.posexplode_outer("genre_ids").alias("at", "genre_id"))
+    named = F.sort_array(F.collect_list(F.when(F.col("name").isNotNull(), F.struct("at", "name"))))
+    unknown = F.count_if(F.col("at").isNotNull() & F.col("name").isNull()).cast("int")
+    return ids.join(entries, "genre_id", "left").groupBy("query", "hit_id").agg(
+        F.transform(named, lambda x: x["name"]).alias("genre_names"), unknown.alias("n_unknown")
     )
 
 

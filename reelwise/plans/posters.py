@@ -17,7 +17,7 @@ from reelwise.sources import review_export as RX
 def decode_poster_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each poster file keyed by its padded external id, whether it decodes, and its size."""
     (files,) = tables(spark, data_dir, "poster_files")
-    return IM.decode_files(files).select("path", "ext_key", "valid", "width", "height", "n_channels")
+    return IM.inspect_files(files).select("path", "ext_key", "valid", "width", "height", "n_channels")
 
 
 def _catalog(spark, data_dir):
@@ -54,13 +54,22 @@ def normalize_posters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embed_poster_files(spark: SparkSession, data_dir: str, model_factory=IM.grid_pool_model,
                        run_id: str | None = None) -> DataFrame:
-    """A flat feature vector for every catalog poster, placeholders included (and flagged), stored.
+    """A flat feature vector for every linked, exported or downloaded poster, stored.
+
+    Ids without a usable file get the vector of a placeholder, and are flagged.
 
     The default extractor is grid pooling; pass ``images.onnx_model(path)``
     to run a pretrained network instead.
     """
+    export, links, files = tables(spark, data_dir, "review_export", "movie_links", "poster_files")
+    entries = (
+        padded_external_ids_of(RX.parse_review_export(export)).select("ext_key")
+        .union(links.select(pad_ext_id(F.col("ext_id"))))
+        .union(files.select(IM.file_key(F.col("path"))))
+        .distinct()
+    )
     out = output_path(spark, "poster_embeddings", run_id)
-    IM.embed_images(poster_images_of(spark, data_dir), model_factory).write.parquet(out)
+    IM.embed_images(IM.poster_images(entries, files), model_factory).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -155,7 +164,7 @@ def poster_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage of the poster index: URLs, TV fallbacks, usable files, placeholders, vectors."""
     files, vectors = tables(spark, data_dir, "poster_files", "poster_vectors")
     catalog = _catalog(spark, data_dir)
-    usable = IM.decode_files(files).where(F.col("valid")).select("ext_key").distinct().withColumn("_file", F.lit(True))
+    usable = IM.inspect_files(files).where(F.col("valid")).select("ext_key").distinct().withColumn("_file", F.lit(True))
     with_vec = latest_vectors(vectors).select("ext_id").withColumn("_vec", F.lit(True))
     flags = catalog.join(usable, "ext_key", "left").join(with_vec, "ext_id", "left")
     return flags.agg(

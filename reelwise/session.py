@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ def shared_dir(spark: SparkSession) -> str:
     if d:
         return d
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if warehouse.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return ensure_checkpoint_dir(spark, f"{warehouse}/_reelwise_shared")
 
 
@@ -43,8 +46,15 @@ def checkpointed(df: DataFrame, eager: bool = True) -> DataFrame:
 
 
 def job_path(spark: SparkSession, *parts: str) -> str:
-    """A stable path for a job's tables below the shared folder."""
-    clean = [re.sub(r"[^A-Za-z0-9._=-]+", "_", p) for p in parts]
+    """A stable path for a job's tables below the shared folder.
+
+    Parts that aren't plain names, such as paths, get a hash behind their
+    readable form, so that two of them never share a folder.
+    """
+    clean = []
+    for part in parts:
+        name = re.sub(r"[^A-Za-z0-9._=-]+", "_", part)
+        clean.append(name if name == part else f"{name[-80:]}-{hashlib.sha1(part.encode()).hexdigest()[:12]}")
     return "/".join([shared_dir(spark), "reelwise", *clean])
 
 

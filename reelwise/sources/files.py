@@ -86,7 +86,7 @@ def read_reviews_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1
         F.col("userId").alias("user_id"),
         F.col("movieId").alias("movie_id"),
         "rating",
-        F.timestamp_seconds("timestamp").alias("rated_at"),
+        seconds_to_timestamp(F.col("timestamp")).alias("rated_at"),
         "title",
         "genres",
         F.col("extId").alias("ext_id"),

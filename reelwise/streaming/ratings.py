@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from reelwise.functions.ratings import is_valid_rating, newest_first_key
 from reelwise.operators import snapshots
 from reelwise.operators.ingest import RATING_COLUMNS
-from reelwise.operators.stored import fingerprint
 from reelwise.session import job_path
 from reelwise.sources.tables import SCHEMAS, table_path
 
@@ -46,7 +45,7 @@ def _run(query_builder, checkpoint: str):
 
 
 def _locations(spark, name, data_dir, table, root):
-    base = root or job_path(spark, name, fingerprint(spark, table_path(data_dir, table)))
+    base = root or job_path(spark, name, table_path(data_dir, table))  # the same on every run, so a run reads new files only
     return f"{base}/output", f"{base}/checkpoint"
 
 

@@ -149,13 +149,31 @@ def test_poster_coverage_adds_up(spark, sf001):
     assert r.n_tv <= r.n_entries and r.n_url <= r.n_entries and r.n_vector <= r.n_entries
 
 
-def test_embeddings_cover_every_entry(spark, sf001):
+def test_every_linked_or_downloaded_poster_is_embedded(spark, sf001):
+    links = spark.read.parquet(f"{sf001}/movie_links.parquet").collect()
+    files = spark.read.parquet(f"{sf001}/poster_files.parquet").select("path").collect()
+    expected = {str(r.ext_id).zfill(7) for r in links} | {r.path.split("/")[-1].removesuffix(".png") for r in files}
     emb = P.embed_poster_files(spark, sf001).collect()
-    images = P.poster_images_of(spark, sf001).collect()
-    assert {r.ext_key for r in emb} == {r.ext_key for r in images}
+    keys = [r.ext_key for r in emb]
+    assert expected <= set(keys) and len(keys) == len(set(keys))
     assert all(len(r.features) == 64 and min(r.features) >= 0 for r in emb)
 
 
+def test_every_filter_type_gives_known_pixels():
+    # A 3 x 5 gray image, one filter type per line, filtered by hand from these pixels.
+    pixels = [[10, 20, 30], [10, 25, 35], [12, 25, 40], [20, 30, 50], [25, 30, 60]]
+    lines = [[0, 10, 20, 30], [1, 10, 15, 10], [2, 2, 0, 5], [3, 14, 8, 15], [4, 5, 0, 10]]
+    ihdr = struct.pack(">IIBBBBB", 3, 5, 8, 0, 0, 0, 0)
+
+    def png(rows):
+        data = zlib.compress(bytes(x for row in rows for x in row))
+        return b"\x89PNG\r\n\x1a\n" + _chunk(b"IHDR", ihdr) + _chunk(b"IDAT", data) + _chunk(b"IEND", b"")
+
+    assert decode_rgb(inspect_png(png(lines)))[:, :, 0].tolist() == pixels
+    lines[2][0] = 9
+    assert not inspect_png(png(lines)).valid
+
+
 def test_low_bit_depth_gray_and_palette():
     # 1-bit gray, 3 x 2: pixels 1,0,1 / 0,1,1 -> bytes 0b10100000, 0b01100000
     raw = bytes([0, 0b10100000, 0, 0b01100000])
