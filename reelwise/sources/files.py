@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelwise.sources.review_export import seconds_to_timestamp
+
 RATINGS_CSV = T.StructType([
     T.StructField("userId", T.LongType()),
     T.StructField("movieId", T.LongType()),
