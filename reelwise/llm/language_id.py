@@ -18,10 +18,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.llm.tables import fold, read_corpus
+from reelwise.llm.tables import fold, read_corpus, uniform
 
 # First code point of Unicode ranges and the script of the letters that follow it.
 SCRIPTS = [
@@ -148,14 +148,15 @@ class LanguageModel:
 def fit_languages(docs: DataFrame, max_per_language: int = 2000, max_grams: int = 200_000, seed: int = 7) -> LanguageModel:
     """Learn letter models from ``docs`` (doc_id, text, lang).
 
-    ``max_per_language`` bounds the documents per language, drawn by a hash of
-    the id; ``max_grams`` bounds the letter sequences kept, commonest first.
-    Rows without text or language are ignored.
+    About ``max_per_language`` documents of each language are learned from,
+    drawn by a hash of the id, or all if there are fewer; ``max_grams`` bounds
+    the letter sequences kept, commonest first. Rows without text or language
+    are ignored.
     """
-    known = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
-    drawn = known.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= max_per_language)
-    texts = docs.select("doc_id", "text", "lang").join(drawn.select("doc_id", "lang"), ["doc_id", "lang"], "left_semi")
+    known = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
+    # One row per language, so the texts stay where they are read.
+    rates = known.groupBy("lang").agg((max_per_language / F.count("*")).alias("_rate"))
+    texts = known.join(rates, "lang").where(uniform(seed, F.col("doc_id")) < F.col("_rate"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words: dict[str, Counter] = {}

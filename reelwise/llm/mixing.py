@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelwise.llm.tables import read_corpus, stored
+from reelwise.llm.tables import read_corpus, stored, uniform
 
 FAN = 64
 MAX_COPIES = 3
@@ -59,11 +59,6 @@ def _settled(mass: Column, size: Column) -> Column:
     return F.when(mass < 1e-9 * size, 0.0).when(mass > (1 - 1e-9) * size, size.cast("double")).otherwise(mass)
 
 
-def _uniform(seed: int, *parts: Column) -> Column:
-    """A number in [0, 1) that depends on ``parts`` only."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *parts), 11) / float(1 << 53)
-
-
 def _meet(seed: int):
     """One step of the fold: the open document of the state meets the next one."""
 
@@ -71,7 +66,7 @@ def _meet(seed: int):
         own = state["open"]
         up = F.least(own["size"] - own["mass"], other["mass"])
         down = F.least(own["mass"], other["size"] - other["mass"])
-        moved = F.when(_uniform(seed, own["key"], other["key"]) * (up + down) < down, up).otherwise(-down)
+        moved = F.when(uniform(seed, own["key"], other["key"]) * (up + down) < down, up).otherwise(-down)
 
         def after(moved: Column) -> Column:
             own_mass = _settled(own["mass"] + moved, own["size"])
@@ -123,7 +118,7 @@ def mix_sources(docs: DataFrame, seed: int = 17) -> DataFrame:
         if groups <= 1:
             break
         groups = math.ceil(groups / FAN)
-    last = F.col("whole") + (_uniform(seed, F.col("key")) * F.col("size") < F.col("mass")).cast("long")
+    last = F.col("whole") + (uniform(seed, F.col("key")) * F.col("size") < F.col("mass")).cast("long")
     parts.append(rows.select("source", "doc_id", "size", last.alias("copies")))
 
     drawn = parts[0]

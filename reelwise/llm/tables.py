@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.session import output_path
@@ -33,6 +33,11 @@ def fold(id_col: str, folds: int):
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
 
 
+def uniform(seed: int, *parts: Column) -> Column:
+    """A number in [0, 1) that depends on ``parts`` and ``seed`` only."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *parts), 11) / float(1 << 53)
+
+
 def tokenizer_file(path: str | None, name: str) -> str:
     """``path``, or the file ``name`` in the folder that TOKENIZER_DIR gives."""
     return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
