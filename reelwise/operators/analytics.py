@@ -24,11 +24,14 @@ def catalog_multiplicity(movies: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def reviews(ratings: DataFrame, movies: DataFrame, links: DataFrame) -> DataFrame:
-    """The wide review rows: valid ratings joined to the catalog and its links."""
+    """The wide review rows: valid ratings joined to the catalog and its links.
+
+    The catalog side is put together first, so ratings meet it in one join whose
+    hot movies Spark can split.
+    """
     return (
         valid_ratings(ratings)
-        .join(movies, "movie_id")
-        .join(links, "movie_id")
+        .join(movies.join(links, "movie_id"), "movie_id")
         .select("user_id", "movie_id", "rating", "rated_at", "title", "genres", "ext_id", "meta_id")
     )
 

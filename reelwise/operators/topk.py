@@ -110,7 +110,7 @@ def top_k_inner_product(
     vector: str = "vec",
     exclude: DataFrame | None = None,
     exclude_self: bool = False,
-    q_block_rows: int = 4096,
+    q_block_rows: int = 32768,
     i_block_rows: int = 65536,
     min_cells: int | None = None,
 ) -> DataFrame:

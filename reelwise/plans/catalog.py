@@ -15,7 +15,7 @@ from reelwise.functions.text import ascii_only, genre_list, split_genres
 from reelwise.operators import analytics as A
 from reelwise.operators.indexing import dense_index
 from reelwise.plans.common import REVIEWS_CTE, VALID_RATINGS_CTE, tables
-from reelwise.session import output_path
+from reelwise.session import checkpointed, output_path
 
 # ---------------------------------------------------------------- rating_distribution
 RATING_DISTRIBUTION_SQL = f"""
@@ -130,12 +130,14 @@ def wide_reviews(spark: SparkSession, data_dir: str, run_id: str | None = None)
     """The wide review table, written sorted by user and returned in that order.
 
     ``orderBy`` range-partitions on the whole sort key, so one very active
-    user is spread over several output files instead of one.
+    user is spread over several output files instead of one. The sorted rows are
+    checkpointed, which keeps their order, so the table is sorted once.
     """
     ratings, movies, links = tables(spark, data_dir, "movie_ratings", "movies", "movie_links")
     out = output_path(spark, "wide_reviews", run_id)
-    A.reviews(ratings, movies, links).orderBy(*wide_reviews_order()).write.parquet(out)
-    return spark.read.parquet(out).orderBy(*wide_reviews_order())
+    ordered = checkpointed(A.reviews(ratings, movies, links).orderBy(*wide_reviews_order()))
+    ordered.write.parquet(out)
+    return ordered
 
 
 # ---------------------------------------------------------------- orphan_ratings
@@ -397,23 +399,23 @@ FROM g JOIN t ON t.user_id = g.user_id GROUP BY g.user_id, g.genre
 def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and genre: ratings, their share of the user's catalog ratings, mean rating.
 
-    An explainable taste profile beside the factor model. Rows are counted per
-    (user, movie) first, so a very active user is combined map-side; the
-    share uses a window per user over at most one row per genre.
+    An explainable taste profile beside the factor model. Each rating also counts
+    once under the null genre, which gives the user's total in the same
+    aggregation; the window then sees one row per genre and user.
     """
     ratings, movies = tables(spark, data_dir, "movie_ratings", "movies")
     per_pair = valid_ratings(ratings).groupBy("user_id", "movie_id").agg(
         F.count(F.lit(1)).alias("c"), F.sum("rating").alias("s")
     )
-    rows = per_pair.join(movies.select("movie_id", "genres"), "movie_id")
-    user_total = F.sum("c").over(Window.partitionBy("user_id"))
-    with_total = rows.select("user_id", "c", "s", user_total.alias("n_user"), "genres")
+    genres = F.concat(F.coalesce(split_genres(F.col("genres")), F.array()), F.array(F.lit(None).cast("string")))
     by_genre = (
-        with_total.select("user_id", "c", "s", "n_user", F.explode(split_genres(F.col("genres"))).alias("genre"))
+        per_pair.join(movies.select("movie_id", genres.alias("genres")), "movie_id")
+        .select("user_id", "c", "s", F.explode("genres").alias("genre"))
         .groupBy("user_id", "genre")
-        .agg(F.sum("c").alias("n"), F.sum("s").alias("s"), F.max("n_user").alias("n_user"))
+        .agg(F.sum("c").alias("n"), F.sum("s").alias("s"))
     )
-    return by_genre.select(
+    user_total = F.max(F.when(F.col("genre").isNull(), F.col("n"))).over(Window.partitionBy("user_id"))
+    return by_genre.withColumn("n_user", user_total).where("genre IS NOT NULL").select(
         "user_id", "genre", "n", (F.col("n") / F.col("n_user")).alias("share"), (F.col("s") / F.col("n")).alias("avg_rating")
     )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.ids import pad_ext_id
@@ -168,18 +168,28 @@ WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.user_id = u.user_id AND s.movie_id = m
 def unrated_candidates(spark: SparkSession, data_dir: str, movies_per_block: int = 50_000) -> DataFrame:
     """Every profile user paired with each catalog movie they have not rated anywhere.
 
-    The output is users x catalog by definition; it is produced as an
-    equi-join on movie blocks, so each task pairs all users with one slice
-    of the catalog and the work spreads over the blocks.
+    The output is users x catalog by definition. Movies come in blocks of ids;
+    a user's seen movies are taken off each block before it is spread into
+    rows, so the pairs themselves are never shuffled. Repeats of a movie row are
+    in blocks of their own.
     """
     profiles, ratings, movies = tables(spark, data_dir, "profile_ratings", "movie_ratings", "movies")
     users = profiles.select("user_id").distinct()
-    n_movies = movies.count()
-    blocks = max(spark.sparkContext.defaultParallelism, math.ceil(n_movies / movies_per_block))
-    m = movies.select("movie_id").withColumn("_b", F.pmod(F.xxhash64("movie_id"), F.lit(blocks)))
-    u = users.withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    seen = seen_pairs(profiles, ratings.join(users, "user_id", "left_semi"))
-    return u.join(m, "_b").drop("_b").join(seen, ["user_id", "movie_id"], "left_anti").select("user_id", "movie_id")
+    blocks = max(spark.sparkContext.defaultParallelism, math.ceil(movies.count() / movies_per_block))
+
+    def block(df: DataFrame) -> DataFrame:
+        return df.withColumn("_b", F.pmod(F.xxhash64("movie_id"), F.lit(blocks)))
+
+    repeat = F.row_number().over(Window.partitionBy("movie_id").orderBy("movie_id"))
+    rows = F.collect_list(F.struct("movie_id"))  # collecting bare ids would drop a null one
+    ids = block(movies.select("movie_id", repeat.alias("_repeat"))).groupBy("_b", "_repeat").agg(
+        F.transform(rows, lambda x: x["movie_id"]).alias("_ids")
+    )
+    seen = block(seen_pairs(profiles, ratings.join(users, "user_id", "left_semi")))
+    seen = seen.groupBy("user_id", "_b").agg(F.collect_set("movie_id").alias("_seen"))
+    asked = users.withColumn("_b", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    left = F.array_except("_ids", F.coalesce("_seen", F.array().cast("array<long>")))
+    return asked.join(seen, ["user_id", "_b"], "left").join(ids, "_b").select("user_id", F.explode(left).alias("movie_id"))
 
 
 # ---------------------------------------------------------------- saved-model scoring
