@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from reelwise.operators import corated
+from reelwise.operators import corated, set_search
 from reelwise.plans import related
 from tests.conftest import assert_matches_sql
 
@@ -43,3 +43,36 @@ def test_blocks_do_not_change_sums(spark, monkeypatch):
         both = sorted(by_movie[a].keys() & by_movie[b].keys())
         assert similarity == pytest.approx(np.corrcoef(*([by_movie[m][u] for u in both] for m in (a, b)))[0, 1], abs=2e-9)
     assert corated.most_alike(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "sf01", "odd"])
+def test_recommendations_by_posters_match_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    assert_matches_sql(related.recommend_by_posters(spark, path), path, related.RECOMMEND_BY_POSTERS_SQL)
+
+
+def test_sets_find_what_scoring_every_pair_finds(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    # Small whole numbers give many equal scores.
+    members = [(int(q), int(m), rng.integers(0, 3, 4).astype(float).tolist()) for q in range(12) for m in rng.choice(99, q + 1, False)]
+    items = [(int(i), rng.integers(0, 3, 4).astype(float).tolist()) for i in range(70)]
+    banned = [(q, i) for q in range(14) for i in range(0, 70, q + 2)] + [(3, 500), (3, 0), (3, 0)]
+    want = set()
+    for q in range(12):
+        scores = []
+        for i, item in items:
+            if (q, i) not in banned:
+                best = max((float(np.dot(v, item)), -m) for query, m, v in members if query == q)
+                scores.append((-best[0], i, -best[1]))
+        want |= {(q, rank, i, -score, m) for rank, (score, i, m) in enumerate(sorted(scores)[:9], 1)}
+    tables = (
+        spark.createDataFrame(members, "query_id long, member_id long, vector array<double>"),
+        spark.createDataFrame(items, "item_id long, vector array<double>"),
+        spark.createDataFrame(banned, "query_id long, item_id long"),
+    )
+    assert {tuple(r) for r in set_search.top_k_of_sets(*tables, 9).collect()} == want
+    monkeypatch.setattr(set_search, "_SCORES_PER_CHUNK", 60)
+    found = set_search.top_k_of_sets(*tables, 9, members_per_block=10, items_per_block=25)
+    assert {tuple(r) for r in found.collect()} == want
+    assert set_search.top_k_of_sets(tables[0].limit(0), *tables[1:], 9).count() == 0
+    assert set_search.top_k_of_sets(tables[0], tables[1].limit(0), tables[2], 9).count() == 0
