@@ -33,6 +33,7 @@ def _cell_schema(q_type: T.DataType, i_type: T.DataType) -> T.StructType:
         T.StructField("_q", q_type),
         T.StructField("_i", i_type),
         T.StructField("score", T.DoubleType()),
+        T.StructField("_by", T.DoubleType()),
     ])
 
 # Work at most this many scores (float64) per NumPy product inside a cell.
@@ -43,10 +44,10 @@ def _stack(vectors: pd.Series) -> np.ndarray:
     return np.vstack([np.asarray(v, dtype=np.float64) for v in vectors.values])
 
 
-def _cell_scorer(k: int | None):
+def _cell_scorer(k: int | None, decimals: int | None):
     def score_cell(qdf: pd.DataFrame, idf: pd.DataFrame) -> pd.DataFrame:
         if qdf.empty or idf.empty:
-            return pd.DataFrame({"_q": qdf["_q"].iloc[:0], "_i": idf["_i"].iloc[:0], "score": np.zeros(0)})
+            return pd.DataFrame({"_q": qdf["_q"].iloc[:0], "_i": idf["_i"].iloc[:0], "score": np.zeros(0), "_by": np.zeros(0)})
         idf = idf.sort_values("_i", kind="stable")
         item_ids = idf["_i"].to_numpy()
         items = _stack(idf["_v"])
@@ -55,7 +56,7 @@ def _cell_scorer(k: int | None):
         queries = _stack(qdf["_v"])
         excluded = qdf["_ex"].tolist() if "_ex" in qdf.columns else [None] * len(q_ids)
         chunk = max(1, _SCORES_PER_CHUNK // max(n_items, 1))
-        out_q, out_i, out_s = [], [], []
+        out_q, out_i, out_s, out_by = [], [], [], []
         for start in range(0, len(q_ids), chunk):
             stop = min(start + chunk, len(q_ids))
             scores = queries[start:stop] @ items.T
@@ -65,13 +66,14 @@ def _cell_scorer(k: int | None):
                     ex = np.asarray(ex, dtype=item_ids.dtype)
                     pos = np.clip(np.searchsorted(item_ids, ex), 0, n_items - 1)
                     scores[r, pos[item_ids[pos] == ex]] = -np.inf
+            by = scores if decimals is None else np.round(scores, decimals)
             if k is None:
-                rows, cols = np.nonzero(np.isfinite(scores))
+                rows, cols = np.nonzero(np.isfinite(by))
             else:
                 kk = min(k, n_items)
-                kth = np.partition(scores, n_items - kk, axis=1)[:, n_items - kk]
-                rows, cols = np.nonzero((scores >= kth[:, None]) & np.isfinite(scores))
-            vals = scores[rows, cols]
+                kth = np.partition(by, n_items - kk, axis=1)[:, n_items - kk]
+                rows, cols = np.nonzero((by >= kth[:, None]) & np.isfinite(by))
+            vals = by[rows, cols]
             if k is not None and len(rows):
                 order = np.lexsort((cols, -vals, rows))
                 rows, cols, vals = rows[order], cols[order], vals[order]
@@ -81,10 +83,12 @@ def _cell_scorer(k: int | None):
                 rows, cols, vals = rows[keep], cols[keep], vals[keep]
             out_q.append(q_ids[start:stop][rows])
             out_i.append(item_ids[cols])
-            out_s.append(vals)
-        return pd.DataFrame(
-            {"_q": np.concatenate(out_q), "_i": np.concatenate(out_i), "score": np.concatenate(out_s)}
-        )
+            out_s.append(scores[rows, cols])
+            out_by.append(vals)
+        return pd.DataFrame({
+            "_q": np.concatenate(out_q), "_i": np.concatenate(out_i), "score": np.concatenate(out_s),
+            "_by": np.concatenate(out_by),
+        })
 
     return score_cell
 
@@ -113,6 +117,7 @@ def top_k_inner_product(
     q_block_rows: int = 32768,
     i_block_rows: int = 65536,
     min_cells: int | None = None,
+    decimals: int | None = None,
 ) -> DataFrame:
     """Per query, the ``k`` items with the largest inner product (``k=None``: all).
 
@@ -120,6 +125,7 @@ def top_k_inner_product(
     and ``vector`` (same length). ``exclude`` holds ``(query_key, item_key)``
     pairs that must not be returned. Output: ``(query_key, rank, item_key,
     score)`` with rank 1.. by score descending, ties by item key ascending.
+    With ``decimals``, scores that round to the same number count as ties.
     """
     spark = queries.sparkSession
     q = queries.select(F.col(query_key).alias("_q"), F.col(vector).cast("array<double>").alias("_v"))
@@ -158,9 +164,9 @@ def top_k_inner_product(
         q.select("_qb", "_ib", "_q", "_v", "_ex")
         .groupBy("_qb", "_ib")
         .cogroup(i.select("_qb", "_ib", "_i", "_v").groupBy("_qb", "_ib"))
-        .applyInPandas(_cell_scorer(k), schema=_cell_schema(q_type, i_type))
+        .applyInPandas(_cell_scorer(k, decimals), schema=_cell_schema(q_type, i_type))
     )
-    w = Window.partitionBy("_q").orderBy(F.col("score").desc(), F.col("_i").asc())
+    w = Window.partitionBy("_q").orderBy(F.col("_by").desc(), F.col("_i").asc())
     ranked = cells.withColumn("rank", F.row_number().over(w).cast("int"))
     if k is not None:
         ranked = ranked.where(F.col("rank") <= k)

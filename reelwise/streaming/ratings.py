@@ -1,21 +1,22 @@
 """Streaming ingest: running per-movie statistics and newest-rating upserts.
 
-Both jobs read their table as a file stream, keep their aggregation state in
-the Structured Streaming checkpoint and write every micro-batch's result as
-a new committed version of an output table (``snapshots``). A version is
-named after the batch id, so a batch replayed after a failure rewrites the
-same version instead of appending twice; a restarted query resumes from the
-checkpoint and never re-reads committed input.
+Both jobs read their table as a file stream and write every micro-batch's
+result as a new committed version of an output table. A version is named after
+the batch id, so a batch replayed after a failure rewrites the same version
+instead of appending twice; a restarted query resumes from the checkpoint and
+never re-reads committed input.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from reelwise.functions.ratings import is_valid_rating, newest_first_key
+from reelwise.functions.ratings import is_valid_rating
 from reelwise.operators import snapshots
-from reelwise.operators.ingest import RATING_COLUMNS
+from reelwise.operators.buckets import BucketTable
+from reelwise.operators.ingest import RATING_COLUMNS, latest_per_pair
 from reelwise.session import job_path
 from reelwise.sources.tables import SCHEMAS, table_path
 
@@ -37,7 +38,8 @@ def rating_stream(spark: SparkSession, path: str, table: str, max_files_per_trig
     return reader.parquet(path)
 
 
-def _run(query_builder, checkpoint: str):
+def follow(query_builder, checkpoint: str) -> None:
+    """Take in everything that has arrived since the last run, then stop."""
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
@@ -72,7 +74,7 @@ def stream_movie_rating_stats(
             batch_id,
         )
 
-    _run(stats.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    follow(stats.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
     result = snapshots.read_latest(spark, out)
     if result is None:
         return spark.createDataFrame([], "movie_id bigint, n_ratings bigint, avg_rating double")
@@ -84,35 +86,22 @@ def stream_profile_upserts(
 ) -> DataFrame:
     """Newest grid rating per profile user and movie, upserted into a table as rows arrive.
 
-    The newest row per pair is a streaming ``max`` over (has time, time,
-    rating) kept in the checkpointed state; each micro-batch's changed pairs
-    are merged into the previous version of the table.
+    The table itself is the state: each micro-batch is merged into the buckets of
+    its users, and the newest row of a pair stays the newest however often or
+    late the others come.
     """
     out, checkpoint = _locations(spark, "stream_profile_upserts", data_dir, "profile_ratings", root)
     stream = rating_stream(spark, table_path(data_dir, "profile_ratings"), "profile_ratings", max_files_per_trigger)
-    key = newest_first_key(F.col("rating").alias("r"), F.struct("rating", "rated_at").alias("row"))
-    latest = (
-        stream.where(is_valid_rating(F.col("movie_id"), F.col("rating")))
-        .groupBy("user_id", "movie_id")
-        .agg(F.max(key).alias("_best"))
-    )
+    table = BucketTable(spark, out, "user_id", StructType([SCHEMAS["profile_ratings"][c] for c in RATING_COLUMNS]))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("user_id", "movie_id", "_best.row.rating", "_best.row.rated_at")
-        earlier = [v for v in snapshots.committed_versions(spark, out) if v < batch_id]
-        if earlier:
-            current = spark.read.parquet(f"{out}/v={earlier[-1]}")
-            kept = current.join(changed.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
-            merged = kept.unionByName(changed)
-        else:
-            merged = changed
-        snapshots.write_version(merged.select(*RATING_COLUMNS), out, batch_id)
-
-    _run(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
-    result = snapshots.read_latest(spark, out)
-    if result is None:
-        return spark.createDataFrame([], "user_id bigint, movie_id bigint, rating double, rated_at timestamp")
-    return result
+        table.update(
+            latest_per_pair(batch, "rating"), lambda old, new: latest_per_pair(old.unionByName(new), "rating"), batch_id
+        )
+
+    usable = stream.where(is_valid_rating(F.col("movie_id"), F.col("rating")))
+    follow(usable.writeStream.foreachBatch(upsert), checkpoint)
+    return table.read()
 
 
 # Final table of the profile upsert stream, stated as SQL over the whole input.
