@@ -46,7 +46,9 @@ def test_folders_with_similar_paths_stay_apart(spark):
 
 def test_merge_takes_in_new_base_ratings(spark, sf001, tmp_path):
     data = str(tmp_path / "data")
-    shutil.copytree(sf001, data)
+    os.mkdir(data)
+    for name in ("movie_ratings", "profile_ratings"):
+        shutil.copyfile(f"{sf001}/{name}.parquet", f"{data}/{name}.parquet")
     before = ingest.merge_profile_ratings(spark, data).count()
     path = f"{data}/movie_ratings.parquet"
     new = spark.sql("SELECT 987654321L user_id, 1L movie_id, 4.0D rating, timestamp '2026-01-01' rated_at")
