@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions.ids import pad_ext_id
 from reelwise.operators import images as IM
+from reelwise.operators.patches import TABLE, PatchNetwork, fit_patch_network
+from reelwise.operators.stored import fingerprint, stored_table
 from reelwise.plans.common import tables
-from reelwise.plans.metadata import padded_external_ids_of, poster_entries_of
+from reelwise.plans.metadata import hits_in_catalog, padded_external_ids_of, poster_entries_of
 from reelwise.session import output_path
 from reelwise.sources import replies as RP
 from reelwise.sources import review_export as RX
+from reelwise.sources.tables import table_path
 
 
 def decode_poster_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,14 +57,26 @@ def normalize_posters(spark: SparkSession, data_dir: str) -> DataFrame:
     return IM.resized_tensors(real, normalise=True)
 
 
-def embed_poster_files(spark: SparkSession, data_dir: str, model_factory=IM.grid_pool_model,
+def image_network(spark: SparkSession, data_dir: str) -> Callable[[], PatchNetwork]:
+    """Factory of the image network learned from the downloaded posters, once per content of their table."""
+    (files,) = tables(spark, data_dir, "poster_files")
+
+    def learn() -> DataFrame:
+        real = IM.decode_files(files).where(F.col("valid") & F.col("pixels").isNotNull())
+        return spark.createDataFrame(fit_patch_network(real).rows(), TABLE).coalesce(1)
+
+    table = stored_table(spark, ["image_network", fingerprint(spark, table_path(data_dir, "poster_files"))], learn)
+    network = PatchNetwork.load(table)
+    return lambda: network
+
+
+def embed_poster_files(spark: SparkSession, data_dir: str, model_factory: Callable | None = None,
                        run_id: str | None = None) -> DataFrame:
     """A flat feature vector for every linked, exported or downloaded poster, stored.
 
     Ids without a usable file get the vector of a placeholder, and are flagged.
-
-    The default extractor is grid pooling; pass ``images.onnx_model(path)``
-    to run a pretrained network instead.
+    ``model_factory`` (see ``images.embed_images``) stands in for the network
+    learned from the posters, for instance to run a pretrained one.
     """
     export, links, files = tables(spark, data_dir, "review_export", "movie_links", "poster_files")
     entries = (
@@ -69,30 +86,38 @@ def embed_poster_files(spark: SparkSession, data_dir: str, model_factory=IM.grid
         .distinct()
     )
     out = output_path(spark, "poster_embeddings", run_id)
-    IM.embed_images(IM.poster_images(entries, files), model_factory).write.parquet(out)
+    IM.embed_images(IM.poster_images(entries, files), model_factory or image_network(spark, data_dir)).write.parquet(out)
     return spark.read.parquet(out)
 
 
-def embed_query_poster(spark: SparkSession, data_dir: str, model_factory=IM.grid_pool_model) -> DataFrame:
-    """Embed the poster behind each search hit that has no stored vector yet.
+def embed_query_poster(spark: SparkSession, data_dir: str, model_factory: Callable | None = None) -> DataFrame:
+    """Embed the downloaded poster of each searched movie that is not in the catalog.
 
-    A hit reaches a poster file through its catalog link (service id to
-    external id); hits without a usable file are embedded as the flagged
-    placeholder so every query still gets a vector.
+    The file is named after the poster path of the search hit; of several
+    downloads the newest usable one counts. Searches without one get the flagged
+    placeholder's vector.
     """
-    searches, files, links, vectors = tables(spark, data_dir, "title_searches", "poster_files", "movie_links", "poster_vectors")
+    searches, links, files = tables(spark, data_dir, "title_searches", "movie_links", "search_poster_files")
     hits = RP.first_search_hits(searches).where(F.col("hit_id").isNotNull())
-    by_meta = links.where(F.col("meta_id").isNotNull()).groupBy("meta_id").agg(F.min_by("ext_id", "movie_id").alias("ext_id"))
-    keyed = hits.join(by_meta, hits["hit_id"] == by_meta["meta_id"], "left").select(
-        "query", "hit_id", "ext_id", pad_ext_id(F.col("ext_id")).alias("ext_key")
-    )
-    stored = latest_vectors(vectors).select("ext_id").withColumn("_stored", F.lit(True))
-    todo = keyed.join(stored, "ext_id", "left").where(F.col("_stored").isNull())
-    images = IM.poster_images(todo.select(F.coalesce("ext_key", F.concat(F.lit("hit-"), F.col("hit_id").cast("string"))).alias("ext_key")), files)
-    emb = IM.embed_images(images, model_factory)
-    return todo.select("query", "hit_id", F.coalesce("ext_key", F.concat(F.lit("hit-"), F.col("hit_id").cast("string"))).alias("ext_key")).join(
-        emb, "ext_key"
-    ).select("query", "hit_id", "ext_key", "is_placeholder", "features")
+    new = hits_in_catalog(hits, links).where(~F.col("in_catalog")).select("query")
+    name = F.regexp_replace(F.regexp_replace("poster_path", "^/", ""), r"\.jpg$", "")
+    # No file name holds a slash, so hits without a poster path find no file.
+    wanted = hits.join(new, "query", "left_semi").select("query", "hit_id", F.coalesce(name, F.lit("/")).alias("ext_key"))
+    vectors = IM.embed_images(IM.poster_images(wanted, files), model_factory or image_network(spark, data_dir))
+    return wanted.join(vectors, "ext_key").select("query", "hit_id", "path", "is_placeholder", "features")
+
+
+def catalog_poster_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(ext_id, features) of each linked external id with a usable poster file, embedded once and stored."""
+    links, files = tables(spark, data_dir, "movie_links", "poster_files")
+    ids = links.select("ext_id", pad_ext_id(F.col("ext_id")).alias("ext_key")).distinct()
+
+    def embed() -> DataFrame:
+        real = IM.poster_images(ids, files).where(~F.col("is_placeholder"))
+        return IM.embed_images(real, image_network(spark, data_dir)).join(ids, "ext_key").select("ext_id", "features")
+
+    content = fingerprint(spark, table_path(data_dir, "movie_links"), table_path(data_dir, "poster_files"))
+    return stored_table(spark, ["poster_index", content], embed)
 
 
 # ---------------------------------------------------------------- stored vectors

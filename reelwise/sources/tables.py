@@ -62,6 +62,12 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("length", T.LongType()),
         T.StructField("content", T.BinaryType()),
     ]),
+    "search_poster_files": T.StructType([
+        T.StructField("path", T.StringType()),
+        T.StructField("modified_at", _TS),
+        T.StructField("length", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]),
     "poster_vectors": T.StructType([
         T.StructField("ext_id", T.LongType()),
         T.StructField("model", T.StringType()),

@@ -10,8 +10,11 @@ import numpy as np
 import pytest
 
 from reelwise.operators import images as IM
+from reelwise.operators.patches import fit_patch_network
 from reelwise.plans import posters as P
+from reelwise.plans.similarity import similar_posters_for_new_movies
 from reelwise.sources.png import decode_rgb, inspect_png
+from reelwise.sources.replies import first_search_hits
 from tests.conftest import assert_matches_sql
 
 
@@ -156,7 +159,7 @@ def test_every_linked_or_downloaded_poster_is_embedded(spark, sf001):
     emb = P.embed_poster_files(spark, sf001).collect()
     keys = [r.ext_key for r in emb]
     assert expected <= set(keys) and len(keys) == len(set(keys))
-    assert all(len(r.features) == 64 and min(r.features) >= 0 for r in emb)
+    assert all(len(r.features) == 1152 and min(r.features) >= 0 for r in emb)
 
 
 def test_every_filter_type_gives_known_pixels():
@@ -190,3 +193,69 @@ def test_low_bit_depth_gray_and_palette():
     info = inspect_png(png_p)
     assert info.valid and info.n_channels == 3
     assert decode_rgb(info).tolist() == [[[40, 50, 60], [10, 20, 30]]]
+
+
+def _expected_query_posters(spark, folder):
+    """(hit id, path) per search outside the catalog, chosen file by file."""
+    known = {r.meta_id for r in spark.read.parquet(f"{folder}/movie_links.parquet").collect()}
+    files = {}
+    for r in spark.read.parquet(f"{folder}/search_poster_files.parquet").collect():
+        if inspect_png(r.content).valid:
+            files.setdefault(r.path.split("/")[-1].removesuffix(".png"), []).append((-r.modified_at.timestamp(), r.path))
+    hits = first_search_hits(spark.read.parquet(f"{folder}/title_searches.parquet")).collect()
+    return {
+        r.query: (r.hit_id, min(files.get((r.poster_path or "/").removeprefix("/").removesuffix(".jpg"), [(0, None)]))[1])
+        for r in hits if r.hit_id is not None and r.hit_id not in known
+    }
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_searched_posters_find_their_nearest_catalog_posters(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    asked = P.embed_query_poster(spark, folder).collect()
+    assert {r.query: (r.hit_id, r.path) for r in asked} == _expected_query_posters(spark, folder)
+    assert len(asked) == len({r.query for r in asked})
+    assert all(r.is_placeholder == (r.path is None) and len(r.features) == 1152 and np.isfinite(r.features).all() for r in asked)
+    index = P.catalog_poster_index(spark, folder).collect()
+    linked = {r.ext_id for r in spark.read.parquet(f"{folder}/movie_links.parquet").collect()}
+    valid = {r.ext_key for r in P.decode_poster_files(spark, folder).collect() if r.valid}
+    assert sorted(r.ext_id for r in index) == sorted(i for i in linked if str(i).zfill(7) in valid)
+    want = {}
+    for r in asked:
+        if r.path is not None:
+            scores = sorted((-round(float(np.dot(r.features, i.features)), 9), i.ext_id) for i in index)
+            want |= {(r.query, rank): (ext_id, -score) for rank, (score, ext_id) in enumerate(scores[:3], 1)}
+    found = {(r.query, r.rank): (r.ext_id, round(r.score, 9)) for r in similar_posters_for_new_movies(spark, folder).collect()}
+    assert found == want
+
+
+def test_changed_copies_find_their_original(spark, sf01):
+    images = IM.decode_files(spark.read.parquet(f"{sf01}/poster_files.parquet")).where("valid")
+    network = fit_patch_network(images)
+    pictures = {r.pixels: np.frombuffer(r.pixels, np.uint8).reshape(r.height, r.width, 3) for r in images.collect()}.values()
+
+    def inputs(change):
+        changed = [np.ascontiguousarray(change(p)) for p in pictures]
+        return np.stack([IM.network_input(IM.resize_nearest(p.tobytes(), p.shape[1], p.shape[0])) for p in changed])
+
+    def brightness(batch):  # mean brightness on an 8 x 8 grid, to compare with
+        return batch.mean(axis=3).reshape(len(batch), 8, 28, 8, 28).mean(axis=(2, 4)).reshape(len(batch), 64)
+
+    def hits(model, change):
+        originals, copies = model(inputs(lambda p: p)), model(inputs(change))
+        return ((copies @ originals.T / np.linalg.norm(originals, axis=1)).argmax(axis=1) == np.arange(len(copies))).mean()
+
+    def cropped(p):
+        return p[p.shape[0] // 14 : -(p.shape[0] // 14) or None, 1:-1]
+
+    def brightened(p):
+        return np.clip(p * 1.25 + 25, 0, 255).astype(np.uint8)
+
+    for change in (cropped, brightened):
+        assert hits(network, change) > hits(brightness, change) + 0.1
+    assert hits(network, brightened) > 0.9
+
+
+def test_network_of_no_images(spark):
+    images = spark.createDataFrame([], "ext_key string, width int, height int, pixels binary")
+    assert np.isfinite(fit_patch_network(images)(np.zeros((2, 224, 224, 3)))).all()
