@@ -10,7 +10,6 @@ foreign words don't split a span.
 from __future__ import annotations
 
 import math
-import re
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
@@ -18,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +33,7 @@ SCRIPTS = [
 ]
 _FIRST = [start for start, _ in SCRIPTS]
 
-_words = re.compile(r"[^\W\d_]+").findall
+_words = regex.compile(r"\p{L}+").findall
 
 
 def script(letter: str) -> str:
@@ -145,18 +145,17 @@ class LanguageModel:
         return label
 
 
-def fit_languages(docs: DataFrame, max_per_language: int = 2000, max_grams: int = 200_000, seed: int = 7) -> LanguageModel:
+def fit_languages(docs: DataFrame, max_per_language: int = 2000, seed: int = 7) -> LanguageModel:
     """Learn letter models from ``docs`` (doc_id, text, lang).
 
     About ``max_per_language`` documents of each language are learned from,
-    drawn by a hash of the id, or all if there are fewer; ``max_grams`` bounds
-    the letter sequences kept, commonest first. Rows without text or language
-    are ignored.
+    drawn by a hash of the id, or all if there are fewer; every letter sequence
+    in them counts. Rows without text or language are ignored.
     """
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
-    # One row per language, so the texts stay where they are read.
+    # One row per language: it is sent to the texts, which stay where they are read.
     rates = known.groupBy("lang").agg((max_per_language / F.count("*")).alias("_rate"))
-    texts = known.join(rates, "lang").where(uniform(seed, F.col("doc_id")) < F.col("_rate"))
+    texts = known.join(F.broadcast(rates), "lang").where(uniform(seed, F.col("doc_id")) < F.col("_rate"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words: dict[str, Counter] = {}
@@ -171,8 +170,8 @@ def fit_languages(docs: DataFrame, max_per_language: int = 2000, max_grams: int
             yield pd.DataFrame({"lang": lang, "gram": list(grams), "n": list(grams.values())})
 
     grams = texts.select("text", "lang").mapInPandas(count, "lang string, gram string, n long")
-    summed = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang", "gram")
-    return LanguageModel([tuple(r) for r in summed.limit(max_grams).collect()])
+    summed = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    return LanguageModel(sorted(tuple(r) for r in summed.collect()))
 
 
 def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -134,11 +134,10 @@ def repeat_documents(docs: DataFrame, seed: int = 17) -> DataFrame:
 
     Rows that share a ``doc_id`` are all repeated as often as the one taken most.
     """
-    copies = mix_sources(docs, seed).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    copies = copies.withColumnRenamed("doc_id", "_id")
-    taken = docs.join(copies, F.col("_id").eqNullSafe(docs["doc_id"]))
-    repeats = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))
-    return taken.select(*(docs[c] for c in docs.columns), repeats.alias("_copy")).drop("_copy")
+    copies = mix_sources(docs, seed).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    rows = docs.select("doc_id", F.struct("*").alias("row"))  # packed, so that no column can clash with a working name
+    taken = rows.alias("r").join(copies.alias("c"), F.expr("r.doc_id <=> c.doc_id"))
+    return taken.select("r.row", F.explode(F.sequence(F.lit(1).cast("long"), "c.copies"))).select("row.*")
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:

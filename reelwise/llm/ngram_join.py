@@ -15,6 +15,7 @@ comparison for each, and no link between groups is lost.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.llm.graph import connected_components
-from reelwise.llm.tables import read_corpus, stored, with_ids
+from reelwise.llm.tables import discard, read_corpus, stored, with_ids
 from reelwise.llm.words import distinct, mix, sequence_hashes, word_hashes
 
 FRAGMENT_BITS = 3
@@ -138,12 +139,13 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, max_frequ
 
     prefixes = _map_sets(docs, words, first_places, "id long, n long, places array<long>")
     prefixes = stored(prefixes.join(nodes.select("id"), "id", "left_semi"), "ngram_prefixes")
-    places = prefixes.select("id", "n", F.posexplode("places").alias("at", "place")).repartition("place")
+    places = prefixes.select("id", "n", F.posexplode("places").alias("at", "place"))
 
     # The first candidate of each node: whoever holds one of its early n-grams earliest.
     early = places.groupBy("place").agg(F.min(F.struct("at", "id", "n")).alias("hub"), F.count("*").alias("holders"))
     shared = places.join(early.where("holders > 1").drop("holders"), "place")
     shared = stored(shared, "ngram_shared")
+    discard(prefixes)
     left = F.least(F.col("n") - F.col("at"), F.col("hub.n") - F.col("hub.at"))
     pairs = shared.where("id <> hub.id").where(_enough("n", "hub.n", percent, left)).groupBy("id", "n").agg(
         F.min("hub").alias("hub")
@@ -160,7 +162,10 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, max_frequ
         pairs = stored(pairs, "ngram_pairs")
         ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
         pieces = _map_sets(with_ids(docs, ids), words, fragments, "id long, fragment int, places array<long>")
-        return stored(_similar(pairs, stored(pieces, "ngram_fragments"), percent), "ngram_links")
+        pieces = stored(pieces, "ngram_fragments")
+        links = stored(_similar(pairs, pieces, percent), "ngram_links")
+        discard(pairs, pieces)
+        return links
 
     links = similar(pairs)
 
@@ -170,20 +175,11 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, max_frequ
         "place", "at", "id", "n", F.coalesce("component", "id").alias("component")
     )
     mixed = grouped.groupBy("place").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    open_places = stored(grouped.join(mixed.select("place"), "place", "left_semi"), "ngram_open")
-    a = open_places.select("place", *(F.col(c).alias(f"{c}_a") for c in ("at", "id", "n", "component")))
-    b = open_places.select("place", *(F.col(c).alias(f"{c}_b") for c in ("at", "id", "n", "component")))
-    left = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
-    near = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    met = a.join(b, "place").where("id_a < id_b AND component_a <> component_b").where(near)
-    met = met.groupBy(F.col("id_a").alias("a"), "n_a", F.col("id_b").alias("b"), "n_b").agg(
-        F.count("*").alias("early"), F.max(left).alias("left")
-    )
-    # Besides the early n-grams in common, at most all later ones of the larger set can be.
-    later = F.ceil(F.greatest("n_a", "n_b") * percent / 100) - 1
-    across = met.where(_enough("n_a", "n_b", percent, F.least("left", F.col("early") + later)))
-    across = across.select("a", "n_a", "b", "n_b")
+    open_places = stored(_meeting_places(grouped.join(mixed.select("place"), "place", "left_semi"), percent), "ngram_open")
+    discard(shared)
+    across = _across_groups(open_places)
     every = links.union(similar(across))
+    discard(open_places)
 
     components = connected_components(every).withColumnRenamed("node", "id")
     found = nodes.join(components, "id", "left").select(*same_set, F.coalesce("component", "id").alias("_component"))
@@ -192,6 +188,48 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, max_frequ
     )
 
 
+def _meeting_places(holders: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``holders`` (place, at, id, n, component), once per range of sizes that they can link with.
+
+    At the first place that two similar sets share, both still have all common
+    n-grams ahead. A set that comes to a place late can thus only link there with
+    smaller sets, or with none. Sizes are cut into ranges, three for each step
+    that similarity allows, and ``small`` and ``large`` name the ranges of the two
+    sets that may meet: both only if each can link with the other's sizes.
+    """
+    step = math.log(100 / percent) / 3 if percent < 100 else 1.0
+
+    def size_range(n: Column) -> Column:
+        return F.floor(F.log(n.cast("double")) / step)
+
+    n = F.col("n")
+    least = F.ceil(n * percent / 100)
+    most = F.least(F.floor(n * 100 / percent), F.floor((n - F.col("at")) * (100 + percent) / percent) - n)
+    own, other = size_range(n), F.explode(F.sequence(size_range(least), size_range(most))).alias("other")
+    met = holders.where(most >= least).select("place", "id", "n", "component", own.alias("own"), other)
+    return met.select(
+        "place", F.least("own", "other").alias("small"), F.greatest("own", "other").alias("large"), "id", "n", "component"
+    )
+
+
+def _across_groups(open_places: DataFrame) -> DataFrame:
+    """Pairs (a, n_a, b, n_b) that meet in ``open_places`` and lie in different components.
+
+    Only members of other components than a meeting's commonest look for
+    partners, so a large group isn't compared with itself.
+    """
+    meeting = ["place", "small", "large"]
+    common = open_places.groupBy(*meeting).agg(
+        F.mode("component", True).alias("common"), F.min("component").alias("x"), F.max("component").alias("y")
+    ).where("x < y").drop("x", "y")
+    a = open_places.join(common, meeting).where("component <> common").select(
+        *meeting, "common", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("component_a")
+    )
+    b = open_places.select(*meeting, F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("component_b"))
+    once = "component_a <> component_b AND (a < b OR component_b = common)"
+    return a.join(b, meeting).where(once).select("a", "n_a", "b", "n_b").distinct()
+
+
 def _similar(pairs: DataFrame, pieces: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose overlaps, counted per fragment and summed, suffice."""
     one = pieces.select(F.col("id").alias("a"), "fragment", F.col("places").alias("places_a"))
@@ -209,8 +247,8 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     Rows without an id stay; rows that repeat an id stay or go together.
     """
     linked = link_documents(docs, words, percent)
-    gone = linked.where("component_id <> doc_id").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == F.col("_gone"), "left_anti")
+    gone = linked.where("component_id <> doc_id").select("doc_id").distinct()
+    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,16 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     spark = df.sparkSession
     path = output_path(spark, job)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    table.stored_at = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete what :func:`stored` wrote for these, once no later step reads it."""
+    for table in tables:
+        path = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(table.stored_at)
+        path.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def fold(id_col: str, folds: int):

@@ -120,7 +120,8 @@ def fit_toxicity(
             for text, positive in zip(batch["text"], batch["positive"], strict=True):
                 counts[positive].update({f for w in set(_words(text.lower())) for f in word_features(w)})
         keys = list(counts[0].keys() | counts[1].keys())
-        yield pd.DataFrame({"feature": keys, "n": [counts[0][k] for k in keys], "p": [counts[1][k] for k in keys]})
+        if keys:  # most partitions of a large table hold no example
+            yield pd.DataFrame({"feature": keys, "n": [counts[0][k] for k in keys], "p": [counts[1][k] for k in keys]})
 
     n_pos, n_unl = min(toxic, max_examples), min(n, max_examples)
     rate_p, rate_u = F.col("p") / n_pos, F.col("n") / n_unl
