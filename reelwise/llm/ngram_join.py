@@ -15,7 +15,6 @@ comparison for each, and no link between groups is lost.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -174,10 +173,12 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, max_frequ
     grouped = shared.join(groups, "id", "left").select(
         "place", "at", "id", "n", F.coalesce("component", "id").alias("component")
     )
-    mixed = grouped.groupBy("place").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    open_places = stored(_meeting_places(grouped.join(mixed.select("place"), "place", "left_semi"), percent), "ngram_open")
+    mixed = grouped.groupBy("place").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.mode("component", True).alias("common")
+    ).where("x < y")
+    open_places = stored(grouped.join(mixed.select("place", "common"), "place"), "ngram_open")
     discard(shared)
-    across = _across_groups(open_places)
+    across = _across_groups(open_places, percent)
     every = links.union(similar(across))
     discard(open_places)
 
@@ -188,46 +189,21 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, max_frequ
     )
 
 
-def _meeting_places(holders: DataFrame, percent: int) -> DataFrame:
-    """The rows of ``holders`` (place, at, id, n, component), once per range of sizes that they can link with.
+def _across_groups(open_places: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, n_a, b, n_b) of sets in different components that may link, from the places they share.
 
     At the first place that two similar sets share, both still have all common
-    n-grams ahead. A set that comes to a place late can thus only link there with
-    smaller sets, or with none. Sizes are cut into ranges, three for each step
-    that similarity allows, and ``small`` and ``large`` name the ranges of the two
-    sets that may meet: both only if each can link with the other's sizes.
+    n-grams ahead, so a set that comes to a place late meets nobody there. Only
+    members of other components than a place's commonest look for partners: a
+    large group isn't compared with itself.
     """
-    step = math.log(100 / percent) / 3 if percent < 100 else 1.0
-
-    def size_range(n: Column) -> Column:
-        return F.floor(F.log(n.cast("double")) / step)
-
-    n = F.col("n")
-    least = F.ceil(n * percent / 100)
-    most = F.least(F.floor(n * 100 / percent), F.floor((n - F.col("at")) * (100 + percent) / percent) - n)
-    own, other = size_range(n), F.explode(F.sequence(size_range(least), size_range(most))).alias("other")
-    met = holders.where(most >= least).select("place", "id", "n", "component", own.alias("own"), other)
-    return met.select(
-        "place", F.least("own", "other").alias("small"), F.greatest("own", "other").alias("large"), "id", "n", "component"
-    )
-
-
-def _across_groups(open_places: DataFrame) -> DataFrame:
-    """Pairs (a, n_a, b, n_b) that meet in ``open_places`` and lie in different components.
-
-    Only members of other components than a meeting's commonest look for
-    partners, so a large group isn't compared with itself.
-    """
-    meeting = ["place", "small", "large"]
-    common = open_places.groupBy(*meeting).agg(
-        F.mode("component", True).alias("common"), F.min("component").alias("x"), F.max("component").alias("y")
-    ).where("x < y").drop("x", "y")
-    a = open_places.join(common, meeting).where("component <> common").select(
-        *meeting, "common", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("component_a")
-    )
-    b = open_places.select(*meeting, F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("component_b"))
-    once = "component_a <> component_b AND (a < b OR component_b = common)"
-    return a.join(b, meeting).where(once).select("a", "n_a", "b", "n_b").distinct()
+    columns = "at", "id", "n", "component"
+    a = open_places.where("component <> common").select("place", "common", *(F.col(c).alias(f"{c}_a") for c in columns))
+    b = open_places.select("place", *(F.col(c).alias(f"{c}_b") for c in columns))
+    ahead = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
+    once = F.expr("component_a <> component_b AND (id_a < id_b OR component_b = common)")
+    met = a.join(b, (a["place"] == b["place"]) & once & _enough("n_a", "n_b", percent, ahead))
+    return met.select(F.col("id_a").alias("a"), "n_a", F.col("id_b").alias("b"), "n_b").distinct()
 
 
 def _similar(pairs: DataFrame, pieces: DataFrame, percent: int) -> DataFrame:
