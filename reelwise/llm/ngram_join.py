@@ -207,10 +207,20 @@ def _across_groups(open_places: DataFrame, percent: int) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, pieces: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose overlaps, counted per fragment and summed, suffice."""
+    """The pairs (a, b) whose overlaps, counted per fragment and summed, suffice.
+
+    The first fragment is counted for all pairs. Most that aren't similar miss so
+    much there that the other fragments can't make up for it, and leave.
+    """
     one = pieces.select(F.col("id").alias("a"), "fragment", F.col("places").alias("places_a"))
     two = pieces.select(F.col("id").alias("b"), "fragment", F.col("places").alias("places_b"))
-    counted = pairs.join(one, "a").join(two, ["b", "fragment"]).select(
+    first = F.col("fragment") == -(1 << FRAGMENT_BITS - 1)
+    started = pairs.join(one.where(first).drop("fragment"), "a", "left").join(two.where(first).drop("fragment"), "b", "left")
+    held, other = (F.coalesce(F.size(c), F.lit(0)) for c in ("places_a", "places_b"))
+    common = F.coalesce(F.size(F.array_intersect("places_a", "places_b")), F.lit(0))
+    most = common + F.least(F.col("n_a") - held, F.col("n_b") - other)
+    left = started.where(_enough("n_a", "n_b", percent, most)).select("a", "n_a", "b", "n_b")
+    counted = left.join(one, "a").join(two, ["b", "fragment"]).select(
         "a", "n_a", "b", "n_b", F.size(F.array_intersect("places_a", "places_b")).alias("common")
     )
     summed = counted.groupBy("a", "n_a", "b", "n_b").agg(F.sum("common").alias("common"))
