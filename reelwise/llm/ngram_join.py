@@ -26,7 +26,7 @@ from reelwise.llm.graph import connected_components
 from reelwise.llm.tables import discard, read_corpus, stored, with_ids
 from reelwise.llm.words import distinct, mix, sequence_hashes, word_hashes
 
-FRAGMENT_BITS = 3
+FRAGMENT_BITS = 4
 _ARROW = {"long": pa.int64(), "int": pa.int32(), "array<long>": pa.list_(pa.int64())}
 _BATCH = 3_000_000  # n-grams counted together when looking for frequent ones
 
@@ -138,7 +138,7 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, max_frequ
 
     prefixes = _map_sets(docs, words, first_places, "id long, n long, places array<long>")
     prefixes = stored(prefixes.join(nodes.select("id"), "id", "left_semi"), "ngram_prefixes")
-    places = prefixes.select("id", "n", F.posexplode("places").alias("at", "place"))
+    places = prefixes.select("id", "n", F.posexplode("places").alias("at", "place")).repartition("place")
 
     # The first candidate of each node: whoever holds one of its early n-grams earliest.
     early = places.groupBy("place").agg(F.min(F.struct("at", "id", "n")).alias("hub"), F.count("*").alias("holders"))
