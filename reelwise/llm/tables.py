@@ -31,10 +31,15 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 
 
 def discard(*tables: DataFrame) -> None:
-    """Delete what :func:`stored` wrote for these, once no later step reads it."""
+    """Delete what :func:`stored` wrote for these, once no later step reads it.
+
+    Spark keeps the shuffle files of finished steps until the JVM notices that
+    nothing refers to them. It is asked to look now, as they can be larger still.
+    """
     for table in tables:
         path = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(table.stored_at)
         path.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    tables[0].sparkSession.sparkContext._jvm.System.gc()
 
 
 def fold(id_col: str, folds: int):
