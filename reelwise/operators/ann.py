@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelwise.operators.topk import _cell_scorer, normalized, top_k_inner_product
+from reelwise.operators.topk import _cell_schema, _cell_scorer, normalized, top_k_inner_product
 from reelwise.session import checkpointed
 
 N_PROBE = 24
@@ -123,15 +123,11 @@ def approximate_cosine_neighbors(
             F.array(F.col("key")).alias("_ex"),
         )
     )
-    cell_schema = T.StructType([
-        T.StructField("_q", base.schema["key"].dataType),
-        T.StructField("_i", base.schema["key"].dataType),
-        T.StructField("score", T.DoubleType()),
-    ])
+    key_type = base.schema["key"].dataType
     cells = (
         queries.groupBy("list", "sub", "part")
         .cogroup(items.groupBy("list", "sub", "part"))
-        .applyInPandas(_cell_scorer(k), cell_schema)
+        .applyInPandas(_cell_scorer(k, None), _cell_schema(key_type, key_type))
     )
     w = Window.partitionBy("_q").orderBy(F.col("score").desc(), F.col("_i").asc())
     ranked = checkpointed(
