@@ -150,36 +150,52 @@ class WordTokens:
         self.memory = memory
         self.known = {"": b""}
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, dtype="<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: set[str]) -> dict[str, bytes]:
         plain = {w: (m[1].lower(), m[2]) for w in words if (m := _PLAIN(w))}
         parts = {part for pair in plain.values() for part in pair}
         own = {part: self.known[part] for part in parts if part in self.known}
         stems = list(parts - own.keys())
-        ids = self._ids(" ".join(stems))
+        lines = [" ".join(stems[i : i + 1000]) for i in range(0, len(stems), 1000)]
+        ids = np.concatenate([np.zeros(0, "<u4"), *self._ids(lines)])
         data, ends = ids.tobytes(), (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
         own |= {w: data[a:b] for w, a, b in zip(stems, [0, *ends], ends, strict=False)}
         new = own | {w: own[a] + own[b] for w, (a, b) in plain.items()}
-        new |= {w: self._ids(w).tobytes() for w in words if w not in plain}
+        others = list(words - plain.keys())
+        new |= {w: x.tobytes() for w, x in zip(others, self._ids(others), strict=True)}
         if len(self.known) + len(new) > self.memory:
             self.known = {"": b""}
         self.known |= {w: x for w, x in new.items() if len(w) <= 64}
         return new
 
-    def encode(self, text: str | None) -> bytes:
-        """Ids of a whole text; null counts as empty."""
-        if not text:
-            return b""
-        if not _TOUCHING(text):  # then a word is the same one with and without a mark behind it
-            text = text.replace(",", " , ").replace(".", " . ")
-        words = text.replace("\n", " ").split(" ")
-        ids = list(map(self.known.get, words))
-        if None in ids:
-            new = self._learn({w for w, x in zip(words, ids, strict=True) if x is None})
-            ids = [new[w] if x is None else x for w, x in zip(words, ids, strict=True)]
-        return b"".join(ids)
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each whole text; null counts as empty. Words that are new in ``texts`` are learned in one call."""
+        split = []
+        for text in texts:
+            text = text or ""
+            if not _TOUCHING(text):  # then a word is the same one with and without a mark behind it
+                text = text.replace(",", " , ").replace(".", " . ")
+            split.append(text.replace("\n", " ").split(" "))
+        known = self.known
+        new = self._learn(set().union(*split) - known.keys())
+        ids = known | new
+        return [b"".join(map(ids.__getitem__, words)) for words in split]
+
+
+def _portions(texts: pa.Array, characters: int = 4_000_000) -> Iterator[list[str | None]]:
+    """Neighbouring texts, together no longer than ``characters`` unless it is one text."""
+    portion, held = [], 0
+    for text in texts:
+        text = text.as_py()
+        if portion and held + len(text or "") > characters:
+            yield portion
+            portion, held = [], 0
+        portion.append(text)
+        held += len(text or "")
+    if portion:
+        yield portion
 
 
 @lru_cache(maxsize=1)
@@ -205,7 +221,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
-                ids = [words.encode(t.as_py()) + end for t in batch.column(1)]
+                ids = [x + end for texts in _portions(batch.column(1)) for x in words.encode(texts)]
                 sizes = np.array([len(x) // 4 for x in ids], dtype=np.int64)
                 coded = pack(np.frombuffer(b"".join(ids), dtype="<u4"), sizes)
                 before = start + np.cumsum(sizes) - sizes
