@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -124,9 +125,8 @@ def unpack(lists: list[tuple[bytes, bytes, bytes]], sizes: np.ndarray) -> np.nda
     return ids
 
 
-# Words that case folding and Unicode normalization leave letters, with one mark behind at most:
-# the tokenizer reads them as one word and the mark.
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)").fullmatch
+# Words that case folding and Unicode normalization leave letters: the tokenizer reads them as one word.
+_PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
 
 
 # Marks that touch each other may be read as one; others stand apart from what is around them.
@@ -154,15 +154,15 @@ class WordTokens:
         return [np.array(x.ids, dtype="<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: set[str]) -> dict[str, bytes]:
-        plain = {w: (m[1].lower(), m[2]) for w in words if (m := _PLAIN(w))}
-        parts = {part for pair in plain.values() for part in pair}
+        plain = {w: w.lower() for w in words if _PLAIN(w)}
+        parts = set(plain.values())
         own = {part: self.known[part] for part in parts if part in self.known}
         stems = list(parts - own.keys())
         lines = [" ".join(stems[i : i + 1000]) for i in range(0, len(stems), 1000)]
         ids = np.concatenate([np.zeros(0, "<u4"), *self._ids(lines)])
         data, ends = ids.tobytes(), (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
         own |= {w: data[a:b] for w, a, b in zip(stems, [0, *ends], ends, strict=False)}
-        new = own | {w: own[a] + own[b] for w, (a, b) in plain.items()}
+        new = own | {w: own[part] for w, part in plain.items()}
         others = list(words - plain.keys())
         new |= {w: x.tobytes() for w, x in zip(others, self._ids(others), strict=True)}
         if len(self.known) + len(new) > self.memory:
@@ -170,18 +170,31 @@ class WordTokens:
         self.known |= {w: x for w, x in new.items() if len(w) <= 64}
         return new
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each whole text; null counts as empty. Words that are new in ``texts`` are learned in one call."""
-        split = []
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all whole texts end to end, how many each text has); null counts as empty.
+
+        Arrow splits the texts and numbers their different words, so Python handles each word once.
+        """
+        spaced = []
         for text in texts:
             text = text or ""
             if not _TOUCHING(text):  # then a word is the same one with and without a mark behind it
                 text = text.replace(",", " , ").replace(".", " . ")
-            split.append(text.replace("\n", " ").split(" "))
-        known = self.known
-        new = self._learn(set().union(*split) - known.keys())
-        ids = known | new
-        return [b"".join(map(ids.__getitem__, words)) for words in split]
+            spaced.append(text.replace("\n", " "))
+        split = pc.split_pattern(pa.array(spaced, pa.large_string()), " ")
+        numbered = split.flatten().dictionary_encode()
+        words = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        at = numbered.indices.to_numpy()
+        ids = list(map(self.known.get, words))
+        if None in ids:
+            new = self._learn({w for w, x in zip(words, ids, strict=True) if x is None})
+            ids = [new[w] if x is None else x for w, x in zip(words, ids, strict=True)]
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        taken = lengths[at]
+        ends = np.append(0, np.cumsum(taken))
+        source = np.repeat((np.cumsum(lengths) - lengths)[at] - ends[:-1], taken)
+        source += np.arange(len(source))
+        return np.frombuffer(b"".join(ids), dtype="<u4")[source], np.diff(ends[split.offsets.to_numpy()])
 
 
 def _portions(texts: pa.Array, characters: int = 4_000_000) -> Iterator[list[str | None]]:
@@ -214,20 +227,20 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
     """
     with open(tokenizer_file(tokenizer_path, "word_bpe_49k.json"), encoding="utf-8") as f:
         tokenizer = f.read()
-    end = np.array([end_id], dtype="<u4").tobytes()
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, shard, start = _words(tokenizer), TaskContext.get().partitionId(), 0
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
-                ids = [x + end for texts in _portions(batch.column(1)) for x in words.encode(texts)]
-                sizes = np.array([len(x) // 4 for x in ids], dtype=np.int64)
-                coded = pack(np.frombuffer(b"".join(ids), dtype="<u4"), sizes)
+                found = [words.encode(texts) for texts in _portions(batch.column(1))]
+                ids, sizes = (np.concatenate(x) for x in zip(*found, strict=True))
+                ids, sizes = np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
+                coded = pack(ids, sizes)
                 before = start + np.cumsum(sizes) - sizes
                 start += int(sizes.sum())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([shard] * len(ids), pa.int32()), batch.column(0), pa.array(before), pa.array(sizes),
+                    [pa.array([shard] * len(sizes), pa.int32()), batch.column(0), pa.array(before), pa.array(sizes),
                      *(pa.array([x[k] for x in coded], pa.binary()) for k in range(3))],
                     names=["shard", "doc_id", "shard_start", "n_tokens", "words", "blocks", "escapes"],
                 )
