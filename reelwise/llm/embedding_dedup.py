@@ -5,7 +5,7 @@ axes is learned that brings the vectors close to the corners of a cube, so the
 signs of the rotated values say much about the direction. Pieces of the codes
 are the keys of several hash tables; vectors that share a piece are compared
 exactly. Piece length follows the number of vectors, and as many tables are
-used as find a pair at the limit with the wanted recall.
+used as find the wanted share of pairs at the limit, measured on a sample.
 
 Equal vectors are compared once. A large bucket is cut into parts that meet in
 pairs, and each meeting returns counts and one edge per vector, not its pairs.
@@ -45,11 +45,51 @@ def fit_rotation(sample: np.ndarray, seed: int, steps: int = 40) -> tuple[np.nda
     return mean, axes @ rotation
 
 
-def table_plan(n_vectors: int, width: int, min_cosine: float, recall: float) -> tuple[int, int]:
-    """(bits per piece, tables) that keep buckets small and find a pair at ``min_cosine`` with ``recall``."""
+def pairs_at_limit(sample: np.ndarray, min_cosine: float, seed: int, n: int = 20_000) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors from the sample, and for each another at exactly ``min_cosine`` to it.
+
+    The odd ones differ in any direction, the even ones in the directions in which the sample varies.
+    """
+    rng = np.random.default_rng(seed)
+    one = sample[rng.integers(0, len(sample), n)]
+    away = rng.standard_normal(one.shape)
+    away[::2] = (sample[rng.integers(0, len(sample), n)] - sample.mean(axis=0))[::2]
+    away -= (away * one).sum(axis=1, keepdims=True) * one
+    length = np.linalg.norm(away, axis=1, keepdims=True)
+    return one, min_cosine * one + math.sqrt(1 - min_cosine**2) * away / np.maximum(length, 1e-9)
+
+
+def fit_codes(
+    sample: np.ndarray, n_vectors: int, min_cosine: float, recall: float, seed: int, most: int = 64
+) -> tuple[list[tuple[np.ndarray, np.ndarray]], int, int]:
+    """(rotations, bits per piece, tables): enough tables for a share ``recall`` of pairs at ``min_cosine``.
+
+    Rotations are fitted on one half of the sample, and the share is measured on
+    pairs made from the other, as fitted vectors keep their bits more often. Pieces are as long as
+    keeps buckets small, or shorter where more than ``most`` tables would be needed.
+    """
+    width = sample.shape[1]
     bits = min(max(4, math.ceil(math.log2(max(n_vectors, 1) / BUCKET + 1))), width)
-    shared = (1 - math.acos(min_cosine) / math.pi) ** bits
-    return bits, math.ceil(math.log(1 - recall) / math.log(1 - shared))
+    fitted, other = (sample[::2], sample[1::2]) if len(sample) > 1 else (sample, sample)
+    one, two = pairs_at_limit(other, min_cosine, seed)
+
+    def enough(missed: np.ndarray) -> bool:
+        return max(missed[::2].mean(), missed[1::2].mean()) <= 1 - recall
+
+    codes, same = [], []
+    while True:
+        missed, tables, per_code = np.ones(len(one), dtype=bool), 0, width // bits
+        while not enough(missed) and tables < most:
+            nth, piece = divmod(tables, per_code)
+            if nth == len(codes):
+                mean, projection = fit_rotation(fitted, seed + nth)
+                codes.append((mean, projection))
+                same.append(((one - mean) @ projection >= 0) == ((two - mean) @ projection >= 0))
+            missed &= ~same[nth][:, piece * bits : (piece + 1) * bits].all(axis=1)
+            tables += 1
+        if bits == 1 or enough(missed):
+            return codes[: -(-tables // per_code)], bits, tables
+        bits = (bits + 1) // 2
 
 
 def _linked(left: pd.DataFrame, right: pd.DataFrame, same: bool, table: int, min_cosine: float):
@@ -135,12 +175,11 @@ def _links_of_width(
 ) -> DataFrame:
     """(id, links, least): links that each table adds to a class, and the smallest id reached by them."""
     n = classes.count()
-    bits, tables = table_plan(n, width, min_cosine, recall)
     drawn = classes.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(max_sample).select("embedding").toPandas()
     sample = np.stack(drawn["embedding"].to_numpy()).astype(np.float64)
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
-    per_code = max(1, width // bits)
-    codes = [fit_rotation(sample, seed + i) for i in range(-(-tables // per_code))]
+    codes, bits, tables = fit_codes(sample, n, min_cosine, recall, seed)
+    per_code = width // bits
     powers = 1 << np.arange(bits, dtype=np.int64)
 
     def encode(batches):

@@ -28,42 +28,42 @@ class SortedLists:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids, kind="stable")
         self.ids, self.vectors = ids[order], vectors[order]
-        self.order = np.argsort(self.vectors, axis=0, kind="stable")
-        self.values = np.take_along_axis(self.vectors, self.order, axis=0)
+        self.floats = self.vectors.astype(np.float64)
+        self.order = np.argsort(self.vectors.T, axis=1, kind="stable")  # one list per row
+        self.values = np.take_along_axis(self.vectors.T, self.order, axis=1)
+        self.largest = float(np.abs(self.values[:, [0, -1]]).max())
 
-    def scores(self, rows: np.ndarray | slice, query: np.ndarray) -> np.ndarray:
+    def scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
         """Inner products; in floating point only where that is exact."""
-        vectors = self.vectors[rows]
-        most = float(np.abs(self.values[[0, -1]]).max()) * float(np.abs(query).max()) * len(query)
-        if most < _EXACT:
-            return (vectors.astype(np.float64) @ query.astype(np.float64)).astype(np.int64)
-        return vectors @ query
+        if self.largest * float(np.abs(query).max()) * len(query) < _EXACT:
+            return (self.floats[rows] @ query.astype(np.float64)).astype(np.int64)
+        return self.vectors[rows] @ query
 
-    def top(self, own_id: int, query: np.ndarray, k: int, stretch: int = 256) -> tuple[np.ndarray, np.ndarray]:
+    def top(self, own_id: int, query: np.ndarray, k: int, stretch: int = 64) -> tuple[np.ndarray, np.ndarray]:
         """(ids, scores) of the ``k`` best other vectors, ties to the smaller id."""
-        n, width = self.vectors.shape
+        n = len(self.ids)
         down = query > 0
         seen = np.zeros(n, dtype=bool)
         best_rows, best_scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
         depth = 0
+        rising, falling = np.flatnonzero(query < 0), np.flatnonzero(down)
         used = np.flatnonzero(query)  # a component of 0 adds nothing, whatever the vector holds
         while depth < n and not seen.all():
-            if len(used) == 0 or depth + stretch >= n // 4:
-                new = np.flatnonzero(~seen)  # most vectors were met: the rest are scored at once
-                depth = n
+            until = min(depth + stretch, n) if len(used) else n
+            before = seen.copy()
+            if len(used):
+                seen[self.order[falling, n - until : n - depth]] = True
+                seen[self.order[rising, depth:until]] = True
             else:
-                until = depth + stretch
-                met = [self.order[n - until : n - depth, j] if down[j] else self.order[depth:until, j] for j in used]
-                new = np.unique(np.concatenate(met))
-                new = new[~seen[new]]
-                depth, stretch = until, stretch * 2
-            seen[new] = True
+                seen[:] = True  # all score 0
+            new = np.flatnonzero(seen & ~before)
+            depth, stretch = until, stretch * 2
             rows = np.concatenate([best_rows, new[self.ids[new] != own_id]])
             scores = np.concatenate([best_scores, self.scores(rows[len(best_rows) :], query)])
             keep = np.lexsort((self.ids[rows], -scores))[:k]
             best_rows, best_scores = rows[keep], scores[keep]
             if depth < n and len(keep) == k:
-                next_values = np.where(down, self.values[n - depth - 1], self.values[depth])
+                next_values = np.where(down, self.values[:, n - depth - 1], self.values[:, depth])
                 if sum(int(a) * int(b) for a, b in zip(next_values[used], query[used], strict=True)) < best_scores[-1]:
                     break
         return self.ids[best_rows], best_scores
