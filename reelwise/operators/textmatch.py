@@ -76,11 +76,11 @@ def best_word_match(
     bm = max(1, math.ceil(n_m / m_block_rows))
     parallel = spark.sparkContext.defaultParallelism
     bq = max(1, math.ceil(n_q / q_block_rows), min(math.ceil(parallel / bm), max(1, math.ceil(n_q / 64))))
-    q = queries.select("query", "toks").withColumn("_qb", F.pmod(F.xxhash64("query"), F.lit(bq))).withColumn(
+    q = queries.select("query", "toks").withColumn("_qb", F.pmod(F.xxhash64("query"), F.lit(bq)).cast("int")).withColumn(
         "_mb", F.explode(F.sequence(F.lit(0), F.lit(bm - 1)))
     )
     m = movies.select("movie_id", "toks", F.size("toks").alias("n_name")).withColumn(
-        "_mb", F.pmod(F.xxhash64("movie_id"), F.lit(bm))
+        "_mb", F.pmod(F.xxhash64("movie_id"), F.lit(bm)).cast("int")
     ).withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1))))
     cells = (
         q.groupBy("_qb", "_mb")

@@ -36,6 +36,39 @@ def test_top_k_matches_brute_force_with_ties_and_exclusions(spark, q_block, i_bl
     assert rows_of(got.select("user_id", "rank", "movie_id", "score")) == _brute_top_k(q, items, 4, exclude)
 
 
+@pytest.fixture
+def uncoalesced(spark):
+    """Shuffles keep all their partitions, as those of large tables do."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_blocks_meet_when_partitions_stay_apart(spark, uncoalesced, monkeypatch):
+    from reelwise.operators import topk
+    from reelwise.operators.textmatch import best_word_match
+
+    monkeypatch.setattr(topk, "_ITEMS_AT_ONCE", 7)
+    rng = np.random.default_rng(5)
+    q = {i: (rng.integers(-2, 3, size=3) * rng.integers(1, 9)).astype(float) for i in range(40)}
+    items = {i: (rng.integers(-2, 3, size=3) * rng.integers(1, 9)).astype(float) for i in range(60)}
+    exclude = {(a, b) for a in q for b in items if (a + b) % 4 == 0}
+    got = top_k_inner_product(
+        spark.createDataFrame([(a, v.tolist()) for a, v in q.items()], "u long, vec array<double>"),
+        spark.createDataFrame([(b, v.tolist()) for b, v in items.items()], "m long, vec array<double>"),
+        3, query_key="u", item_key="m", exclude=spark.createDataFrame(sorted(exclude), "u long, m long"),
+        q_block_rows=9, i_block_rows=40,
+    )
+    assert rows_of(got.select("u", "rank", "m", "score")) == _brute_top_k(q, items, 3, exclude)
+
+    words = spark.createDataFrame([(f"w{i}", [f"w{i}"]) for i in range(30)], "query string, toks array<string>")
+    names = spark.createDataFrame([(i, [f"w{i}", "film"]) for i in range(30)], "movie_id long, toks array<string>")
+    matched = best_word_match(words, names, q_block_rows=7, m_block_rows=9)
+    assert rows_of(matched) == sorted(((f"w{i}", i, 1) for i in range(30)), key=repr)
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_top_movies_fixed_model_matches_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
