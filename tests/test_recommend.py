@@ -75,6 +75,10 @@ def test_top_movies_fixed_model_matches_sql(spark, request, folder):
     assert_matches_sql(R.top_movies_fixed_model(spark, data_dir), data_dir, R.TOP_MOVIES_FIXED_MODEL_SQL)
 
 
+def test_model_run_without_rows_gives_no_external_ids(spark, sf001):
+    assert R.recommended_external_ids(spark, sf001, model_run="never-saved").collect() == []
+
+
 def test_recommended_external_ids_matches_sql(spark, sf001):
     assert_matches_sql(R.recommended_external_ids(spark, sf001), sf001, R.RECOMMENDED_EXTERNAL_IDS_SQL)
 
