@@ -259,3 +259,11 @@ def test_changed_copies_find_their_original(spark, sf01):
 def test_network_of_no_images(spark):
     images = spark.createDataFrame([], "ext_key string, width int, height int, pixels binary")
     assert np.isfinite(fit_patch_network(images)(np.zeros((2, 224, 224, 3)))).all()
+
+
+def test_files_are_chosen_before_their_pixels_are_decoded(spark, sf001):
+    from reelwise.plans.posters import poster_images_of
+
+    plan = poster_images_of(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Aggregate" in line or "Join" in line]
+    assert moved and not any("pixels" in line for line in moved)
