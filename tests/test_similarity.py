@@ -97,6 +97,25 @@ def test_similarity_scores_cover_every_pair(spark, sf001):
         assert abs(r.cosine - float(qv @ v) / (np.linalg.norm(qv) * np.linalg.norm(v))) < 1e-9
 
 
+def test_all_scores_come_in_pieces(spark, monkeypatch):
+    from reelwise.operators import topk
+
+    monkeypatch.setattr(topk, "_SCORES_PER_CHUNK", 40)
+    rng = np.random.default_rng(2)
+    q, items = rng.normal(size=(30, 3)), rng.normal(size=(50, 3))
+    items[7] = 0
+    got = topk.all_scores(
+        spark.createDataFrame([(f"q{i}", v.tolist()) for i, v in enumerate(q)], "query string, vec array<double>"),
+        spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(items)], "ext_id long, vec array<double>"),
+        query_key="query", item_key="ext_id", q_block_rows=11, i_block_rows=20,
+    ).collect()
+    assert {(r.query, r.ext_id) for r in got} == {(f"q{a}", b) for a in range(30) for b in range(50)} and len(got) == 1500
+    for r in got:
+        one, two = q[int(r.query[1:])], items[r.ext_id]
+        assert r.dot == pytest.approx(one @ two)
+        assert r.cosine == (None if r.ext_id == 7 else pytest.approx(one @ two / np.linalg.norm(one) / np.linalg.norm(two)))
+
+
 def test_rerank_orders_by_shared_genres(spark, sf001):
     rows = S.rerank_by_shared_genres(spark, sf001).collect()
     by_q = {}
