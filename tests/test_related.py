@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelwise.operators import corated, set_search
 from reelwise.plans import related
@@ -45,6 +46,18 @@ def test_blocks_do_not_change_sums(spark, monkeypatch):
     assert corated.most_alike(df.limit(0)).count() == 0
 
 
+def test_ratings_move_only_to_movies_of_the_same_user(spark):
+    # 50 groups that share no user and no movie: ten times the groups must move ten times the ratings.
+    rows = [(g * 10 + u, g * 10 + m, 4 + m) for g in range(50) for u in range(6) for m in range(4)]
+    df = spark.createDataFrame(rows, "user_id long, movie_id long, stars long")
+    places = df.select("movie_id", F.col("movie_id").alias("place")).distinct()
+    lists = corated._user_lists(df, places)
+    for blocks in (7, 500):
+        moved = corated._deal(lists, blocks).agg(F.sum(F.size("list") - F.col("first") + 1)).first()[0]
+        assert moved <= 300 * (4 + 3 + 2)
+    assert corated.co_rated_sums(df, 6, movies_per_block=1).count() == 50 * 6
+
+
 @pytest.mark.parametrize("folder", ["sf001", "sf01", "odd"])
 def test_recommendations_by_posters_match_sql(spark, request, folder):
     path = request.getfixturevalue(folder)
