@@ -96,10 +96,10 @@ def co_rated_sums(
     lists = checkpointed(_user_lists(ratings, places))
     size = F.size("list").cast("long")
     most = lists.agg(F.sum(size * (size - 1) / 2)).first()[0] or 0  # ratings that move if no two movies share a block
-    blocks = max(
-        ratings.sparkSession.sparkContext.defaultParallelism,
-        math.ceil(places.count() / movies_per_block), math.ceil(2 * most / ratings_per_task),
-    )
+    movies = places.count()
+    parallel = ratings.sparkSession.sparkContext.defaultParallelism
+    blocks = max(parallel, math.ceil(movies / movies_per_block), math.ceil(2 * most / ratings_per_task))
+    blocks = max(1, min(blocks, movies))
     dealt = _deal(lists, blocks)
     load = dealt.groupBy("block").agg(F.sum(F.size("list") - F.col("first") + 1).alias("load"))
     shares = checkpointed(load.select("block", F.ceil(F.col("load") / ratings_per_task).alias("shares")))

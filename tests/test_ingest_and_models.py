@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from reelwise.operators.factors import fit_als
 from reelwise.plans import ingest as G
 from reelwise.plans import models as M
 from reelwise.plans import recommend as R
@@ -87,3 +88,13 @@ def test_newest_rating_wins_property(spark):
         assert got == expected
 
     check()
+
+
+def test_item_blocks_do_not_change_factors(spark):
+    rows = [(u, m, float((u * m) % 5 + 1)) for u in range(40) for m in range(u % 7, 30, 3)]
+    train = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    fits = [fit_als(train, rank=3, item_blocks=n, checkpoint_interval=c).as_table().collect() for n, c in ((16, 10), (8, 3))]
+    first, second = ({(r.kind, r.entity_id): r.factors for r in fit} for fit in fits)
+    assert first.keys() == second.keys() and len(first) == 70
+    for key, factors in first.items():
+        assert factors == pytest.approx(second[key], abs=1e-4)
