@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 import pytest
 
 from reelwise.operators.factors import fit_als
@@ -90,6 +93,24 @@ def test_newest_rating_wins_property(spark):
     check()
 
 
+def _shuffle_files(spark) -> int:
+    files = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles()
+    return sum(files.apply(i).getName().endswith(".data") for i in range(files.size()))
+
+
+def test_finished_fits_leave_no_shuffle_files(spark):
+    rows = [(u, m, float((u * m) % 5 + 1)) for u in range(40) for m in range(u % 7, 30, 3)]
+    train = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    before = _shuffle_files(spark)  # one fit writes over 400
+    for rank in (2, 3):
+        M.stored_fit(spark, ["test", uuid.uuid4().hex], train, rank=rank)
+    for _ in range(40):  # files are deleted in the background
+        if _shuffle_files(spark) <= before + 250:
+            break
+        time.sleep(0.5)
+    assert _shuffle_files(spark) <= before + 250
+
+
 def test_item_blocks_do_not_change_factors(spark):
     rows = [(u, m, float((u * m) % 5 + 1)) for u in range(40) for m in range(u % 7, 30, 3)]
     train = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
