@@ -267,3 +267,11 @@ def test_files_are_chosen_before_their_pixels_are_decoded(spark, sf001):
     plan = poster_images_of(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     moved = [line for line in plan.splitlines() if "Aggregate" in line or "Join" in line]
     assert moved and not any("pixels" in line for line in moved)
+
+
+def test_embedding_moves_files_not_pixels(spark, poster_rows):
+    entries = spark.createDataFrame([(f"none{i}",) for i in range(40)], "ext_key string")
+    embedded = IM.embed_images(IM.chosen_files(entries, poster_rows), lambda: lambda batch: np.full((len(batch), 1), len(batch)))
+    assert "pixels" not in embedded._jdf.queryExecution().optimizedPlan().toString()
+    # The model sees one placeholder, not one for each entry.
+    assert [(r.is_placeholder, r.features) for r in embedded.collect()] == [(True, [1.0])] * 40
