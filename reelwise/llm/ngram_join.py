@@ -2,9 +2,10 @@
 
 A document is its set of word n-grams. All n-grams have one global order, the
 frequent ones last, and every set is sorted by it. Similar sets must share an
-n-gram early in that order, which gives the candidate pairs. The order is then
-cut into fragments: the overlap of a pair is counted in each fragment apart,
-and the counts are summed.
+n-gram early in that order, which gives the candidate pairs. All n-grams are
+also dealt to fragments, which hold equal shares of every set: the overlap of a
+pair is counted in each fragment apart, and the counts are summed. Most pairs
+miss too much in the first fragment, so only few sets are needed whole.
 
 Connected groups are wanted, not all pairs within them. Equal sets are one
 node. First each node is compared with one other, the node that has a shared
@@ -26,7 +27,7 @@ from reelwise.llm.graph import connected_components
 from reelwise.llm.tables import discard, read_corpus, stored, with_ids
 from reelwise.llm.words import distinct, mix, sequence_hashes, word_hashes
 
-FRAGMENT_BITS = 4
+FRAGMENTS = 4
 _ARROW = {"long": pa.int64(), "int": pa.int32(), "array<long>": pa.list_(pa.int64())}
 _BATCH = 3_000_000  # n-grams counted together when looking for frequent ones
 
@@ -150,20 +151,40 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, max_frequ
         F.min("hub").alias("hub")
     ).select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("hub.id").alias("b"), F.col("hub.n").alias("n_b"))
 
-    def fragments(i: int, ngrams: np.ndarray) -> list[tuple]:
-        held = order.places(ngrams)
-        number = held >> (64 - FRAGMENT_BITS)
-        cuts = np.flatnonzero(np.diff(number)) + 1
-        return [(i, int(part[0] >> (64 - FRAGMENT_BITS)), part) for part in np.split(held, cuts) if len(part)]
+    def overlaps(pairs: DataFrame, wanted: range) -> tuple[DataFrame, DataFrame]:
+        """``pairs`` with (held_a, held_b, shared) for each fragment in ``wanted``, and the stored fragments."""
+
+        def fragments(i: int, ngrams: np.ndarray) -> list[tuple]:
+            held = order.places(ngrams)
+            return [(i, k, held[held % FRAGMENTS == k]) for k in wanted]
+
+        a, b = (pairs.select(F.col(side).alias("doc_id")).distinct() for side in "ab")
+        pieces = _map_sets(with_ids(docs, a.union(b).distinct()), words, fragments, "doc_id long, fragment int, places array<long>")
+        pieces = stored(pieces, "ngram_fragments")
+        one, two = (
+            with_ids(pieces, ids).select(F.col("doc_id").alias(side), "fragment", F.col("places").alias(f"places_{side}"))
+            for ids, side in ((a, "a"), (b, "b"))
+        )
+        counted = pairs.join(one, "a").join(two, ["b", "fragment"]).select(
+            *pairs.columns, "fragment", F.size("places_a").alias("held_a"), F.size("places_b").alias("held_b"),
+            F.size(F.array_intersect("places_a", "places_b")).alias("shared"),
+        )
+        return counted.distinct(), pieces
 
     def similar(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose overlaps, counted per fragment and summed, suffice."""
         pairs = stored(pairs, "ngram_pairs")
-        ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-        pieces = _map_sets(with_ids(docs, ids), words, fragments, "id long, fragment int, places array<long>")
-        pieces = stored(pieces, "ngram_fragments")
-        links = stored(_similar(pairs, pieces, percent), "ngram_links")
+        begun, pieces = overlaps(pairs, range(1))
+        # Most pairs that aren't similar miss so much here that the other fragments can't make up for it.
+        most = F.col("shared") + F.least(F.col("n_a") - F.col("held_a"), F.col("n_b") - F.col("held_b"))
+        left = begun.where(_enough("n_a", "n_b", percent, most)).select("a", "n_a", "b", "n_b", F.col("shared").alias("first"))
+        left = stored(left, "ngram_pairs_left")
         discard(pairs, pieces)
+        counted, pieces = overlaps(left, range(1, FRAGMENTS))
+        summed = counted.groupBy("a", "n_a", "b", "n_b", "first").agg(F.sum("shared").alias("others"))
+        links = summed.where(_enough("n_a", "n_b", percent, F.col("first") + F.col("others"))).select("a", "b")
+        links = stored(links, "ngram_links")
+        discard(left, pieces)
         return links
 
     links = similar(pairs)
@@ -206,27 +227,6 @@ def _across_groups(open_places: DataFrame, percent: int) -> DataFrame:
     return met.select(F.col("id_a").alias("a"), "n_a", F.col("id_b").alias("b"), "n_b").distinct()
 
 
-def _similar(pairs: DataFrame, pieces: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose overlaps, counted per fragment and summed, suffice.
-
-    The first fragment is counted for all pairs. Most that aren't similar miss so
-    much there that the other fragments can't make up for it, and leave.
-    """
-    one = pieces.select(F.col("id").alias("a"), "fragment", F.col("places").alias("places_a"))
-    two = pieces.select(F.col("id").alias("b"), "fragment", F.col("places").alias("places_b"))
-    first = F.col("fragment") == -(1 << FRAGMENT_BITS - 1)
-    started = pairs.join(one.where(first).drop("fragment"), "a", "left").join(two.where(first).drop("fragment"), "b", "left")
-    held, other = (F.coalesce(F.size(c), F.lit(0)) for c in ("places_a", "places_b"))
-    common = F.coalesce(F.size(F.array_intersect("places_a", "places_b")), F.lit(0))
-    most = common + F.least(F.col("n_a") - held, F.col("n_b") - other)
-    left = started.where(_enough("n_a", "n_b", percent, most)).select("a", "n_a", "b", "n_b")
-    counted = left.join(one, "a").join(two, ["b", "fragment"]).select(
-        "a", "n_a", "b", "n_b", F.size(F.array_intersect("places_a", "places_b")).alias("common")
-    )
-    summed = counted.groupBy("a", "n_a", "b", "n_b").agg(F.sum("common").alias("common"))
-    return summed.where(_enough("n_a", "n_b", percent, F.col("common"))).select("a", "b")
-
-
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each connected group: the one with the smallest id.
 
