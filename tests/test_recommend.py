@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -208,6 +210,21 @@ def test_unrated_candidates_excludes_seen(spark, sf001):
     assert pairs.groupBy("user_id", "movie_id").count().where(F.col("count") > 1).count() == 0
 
 
+def test_unrated_candidates_come_from_many_tasks(spark, tmp_path):
+    rated = "user_id long, movie_id long, rating double, rated_at timestamp"
+    tables = {
+        "movies": spark.range(300).selectExpr("id AS movie_id", "'A (2000)' AS title", "'Drama' AS genres"),
+        "profile_ratings": spark.createDataFrame([(u, u, 4.0, None) for u in range(40)], rated),
+        "movie_ratings": spark.createDataFrame([(u, u + 1, 3.0, None) for u in range(80)], rated),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    pairs = R.unrated_candidates(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((p.user_id, p.movie_id) for p in pairs) == [(u, m) for u in range(40) for m in range(300) if m not in (u, u + 1)]
+    sizes = Counter(p.task for p in pairs)
+    assert len(sizes) >= 16 and max(sizes.values()) < len(pairs) / 4
+
+
 def test_refit_gives_profile_users_factors_that_fit_their_ratings(spark, sf001):
     from reelwise.functions.ratings import on_half_star_grid
 
