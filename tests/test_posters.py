@@ -8,6 +8,7 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelwise.operators import images as IM
 from reelwise.operators.patches import fit_patch_network
@@ -275,3 +276,18 @@ def test_embedding_moves_files_not_pixels(spark, poster_rows):
     assert "pixels" not in embedded._jdf.queryExecution().optimizedPlan().toString()
     # The model sees one placeholder, not one for each entry.
     assert [(r.is_placeholder, r.features) for r in embedded.collect()] == [(True, [1.0])] * 40
+
+
+def _rows_by_task(df):
+    sizes = df.groupBy(F.spark_partition_id()).count().collect()
+    return sorted(r["count"] for r in sizes)
+
+
+def test_few_small_files_are_decoded_by_many_tasks(spark):
+    png = bytearray(make_png(3, 2, 2, rule(5)))
+    files = spark.range(200).select(
+        F.format_string("/posters/%07d.png", "id").alias("path"), F.lit(datetime(2026, 1, 1)).alias("modified_at"),
+        F.lit(png).alias("content"),
+    )
+    sizes = _rows_by_task(IM.chosen_files(files.select(IM.file_key(F.col("path")).alias("ext_key")), files))
+    assert sum(sizes) == 200 and len(sizes) >= 16 and sizes[-1] <= 50
