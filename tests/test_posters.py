@@ -283,6 +283,10 @@ def _rows_by_task(df):
     return sorted(r["count"] for r in sizes)
 
 
+def _mean(batch):
+    return batch.mean(axis=(1, 2))
+
+
 def test_few_small_files_are_decoded_by_many_tasks(spark):
     png = bytearray(make_png(3, 2, 2, rule(5)))
     files = spark.range(200).select(
@@ -291,3 +295,8 @@ def test_few_small_files_are_decoded_by_many_tasks(spark):
     )
     sizes = _rows_by_task(IM.chosen_files(files.select(IM.file_key(F.col("path")).alias("ext_key")), files))
     assert sum(sizes) == 200 and len(sizes) >= 16 and sizes[-1] <= 50
+    files = files.withColumn("content", F.when(F.col("path") >= "/posters/0000100", F.col("content")))  # half have no image
+    embedded = IM.embed_images(IM.chosen_files(files.select(IM.file_key(F.col("path")).alias("ext_key")), files), lambda: _mean)
+    sizes = _rows_by_task(embedded)
+    assert sum(sizes) == 200 and len(sizes) >= 16 and sizes[-1] <= 50
+    assert embedded.where("is_placeholder").count() == 100
